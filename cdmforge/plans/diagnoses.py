@@ -107,18 +107,24 @@ def _encounters(encounter: DataFrame, setting: str) -> DataFrame:
     return encounter.where(F.col("enc_type_c") == config.HOSPITAL_ENCOUNTER_TYPE)
 
 
-def stage_rows(ex, spec: DiagnosisModule, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+def stage_rows(
+    ex,
+    spec: DiagnosisModule,
+    as_of: _dt.datetime = config.DEFAULT_AS_OF,
+    encounter_dx: DataFrame | None = None,
+) -> DataFrame:
     """Cohort diagnoses of one setting with their code pairs (and SNOMED codes on that route).
 
     The encounter side is filtered and projected before the join, the diagnosis rows meet it on the
     encounter id, and the crosswalk (vocabulary-sized) is broadcast after a size check.
+    ``encounter_dx`` replaces the extract's diagnosis rows, for instance with one micro-batch of a stream.
     """
     members = cohort_for_join(ex["cohort"])
     enc_cols = ["pat_enc_csn_id", "contact_date", "enc_type_c", "visit_prov_id", "visit_occurrence_id"]
     if spec.setting == "hsp":
         enc_cols += ["hosp_disch_time", "disch_disp_c", "bill_attend_prov_id"]
     enc = _encounters(ex["encounter"], spec.setting)
-    dx = ex["encounter_dx"].select(
+    dx = (ex["encounter_dx"] if encounter_dx is None else encounter_dx).select(
         "pat_enc_csn_id",
         F.col("pat_id").alias("dx_pat_id"),
         "dx_id",

@@ -1,0 +1,22 @@
+"""DuckDB SQL stating what some queries return, one ``.sql`` file per query, read by name.
+
+The SQL runs over the extract tables registered as views under their own names. Tests compare each
+query's rows with its SQL; queries whose result SQL cannot state (streams, refresh runs, estimates)
+have no file here.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def sql(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+def all_sql() -> dict[str, str]:
+    return {
+        p.name[: -len(".sql")]: p.read_text()
+        for p in resources.files(__package__).iterdir()
+        if p.name.endswith(".sql")
+    }

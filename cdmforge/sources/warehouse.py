@@ -121,6 +121,15 @@ class Warehouse:
         conform_to_target(df, schema).write.mode("overwrite").parquet(self.target_path(table))
         return self.read_target(table)
 
+    def empty_table(self, table: str) -> None:
+        """Remove every row of a target table, all modules of a fact table included."""
+        schema = self.target_schema(table)
+        empty = self.spark.createDataFrame([], schema)
+        writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if "etl_module" in schema.fieldNames():
+            writer = writer.partitionBy("etl_module")
+        writer.parquet(self.target_path(table))
+
     def replace_module(self, df: DataFrame, table: str, module: str, order_by: str | None = None) -> DataFrame:
         """Replace only ``module``'s rows of a fact table with ``df``; other modules stay as they are.
 
@@ -178,9 +187,8 @@ class Warehouse:
     def clear_ledger(self) -> None:
         """Start a new refresh: mark every job as not yet done."""
         schema = "job string, as_of timestamp_ntz, row_count bigint"
-        if self.completed_jobs():
-            # An empty record set replaces each earlier record.
-            for job in self.completed_jobs():
-                self.spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").json(
-                    f"{self.ledger_path()}/{job}"
-                )
+        # An empty record set replaces each earlier record.
+        for job in self.completed_jobs():
+            self.spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").json(
+                f"{self.ledger_path()}/{job}"
+            )
