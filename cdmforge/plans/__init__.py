@@ -1 +1,25 @@
-"""Batch jobs that build the target tables, the refresh that runs them in order, and audit reports."""
+"""Batch jobs that build the target tables, the refresh that runs them in order, and audit reports.
+
+Beside the job modules lie ``.sql`` files, one per query name: DuckDB SQL over the extract tables
+(registered as views under their own names) that states what the query returns. Tests compare each
+query's rows with its file. Queries whose result SQL cannot state (streams, refresh runs, estimates)
+have no file.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def expected_sql(name: str) -> str:
+    """The DuckDB SQL stating the rows of query ``name``."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+def all_expected_sql() -> dict[str, str]:
+    """Every query name that has a ``.sql`` file, with its SQL."""
+    return {
+        p.name[: -len(".sql")]: p.read_text()
+        for p in resources.files(__package__).iterdir()
+        if p.name.endswith(".sql")
+    }

@@ -68,7 +68,11 @@ def stage_rows(ex) -> DataFrame:
     """Segments of discharged cohort stays, decoded, labelled, ranked and numbered."""
     members = cohort_for_join(ex["cohort"])
     segs = segments_with_encounter(ex["adt_event"], ex["encounter"]).where(F.col("hosp_disch_time").isNotNull())
-    segs = segs.join(members.withColumnRenamed("pat_id", "enc_pat_id"), "enc_pat_id", "inner")
+    # Number the segments themselves: the cohort test is a semi-join and every decode comes after the
+    # numbering, so neither a patient listed twice nor a code listed twice can shift the ids.
+    segs = segs.join(members.select("pat_id").distinct(), "pat_id", "left_semi")
+    segs = number_segments(segs)
+    segs = segs.join(members.select("pat_id", "participant_id", "person_id"), "pat_id", "inner")
     segs = with_stay_label(segs, ex["code_map"])
     segs = segs.withColumn(
         "visit_code",
@@ -81,7 +85,7 @@ def stage_rows(ex) -> DataFrame:
         code_map=ex["code_map"],
         pairs=[("admit_source_c", config.SH_ADMIT, "admit_source_name"), ("disch_disp_c", config.SH_DISCHARGE, "discharge_name")],
     )
-    return number_segments(segs)
+    return segs
 
 
 def load_rows(ex, staged: DataFrame, provider: DataFrame) -> DataFrame:
