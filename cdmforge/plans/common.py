@@ -18,6 +18,11 @@ def cohort_members(cohort: DataFrame) -> DataFrame:
     )
 
 
+def cohort_lookup(ex) -> DataFrame:
+    """Cohort members of an extract, materialised once per extract and size-checked for broadcast."""
+    return ex.derived("cohort_members", lambda: cohort_members(ex["cohort"]))
+
+
 def cohort_for_join(cohort: DataFrame) -> DataFrame:
     """Cohort members keyed by pat_id, broadcast when their number is within the broadcast limit."""
     return broadcast_if_small(cohort_members(cohort))

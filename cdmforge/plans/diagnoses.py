@@ -28,9 +28,8 @@ from pyspark.sql import functions as F
 from cdmforge import config
 from cdmforge.functions.columns import condition_type, era_pick, stop_reason
 from cdmforge.operators.events import attending_at_discharge
-from cdmforge.operators.lookups import broadcast_if_small
 from cdmforge.operators.terminology import code_concepts, code_key, dx_icd_crosswalk, dx_snomed_crosswalk
-from cdmforge.plans.common import attach_provider_id, cohort_for_join
+from cdmforge.plans.common import attach_provider_id, cohort_lookup
 from cdmforge.schemas import CONDITION_OCCURRENCE, OBSERVATION
 from cdmforge.sources.warehouse import conform_to_target
 
@@ -119,7 +118,7 @@ def stage_rows(
     encounter id, and the crosswalk (vocabulary-sized) is broadcast after a size check.
     ``encounter_dx`` replaces the extract's diagnosis rows, for instance with one micro-batch of a stream.
     """
-    members = cohort_for_join(ex["cohort"])
+    members = cohort_lookup(ex)
     enc_cols = ["pat_enc_csn_id", "contact_date", "enc_type_c", "visit_prov_id", "visit_occurrence_id"]
     if spec.setting == "hsp":
         enc_cols += ["hosp_disch_time", "disch_disp_c", "bill_attend_prov_id"]
@@ -149,10 +148,10 @@ def stage_rows(
     date = "contact_date" if spec.date_from_encounter else "dx_contact_date"
     rows = rows.withColumn("event_date", F.col(date))
     if spec.route == "icd":
-        xw = broadcast_if_small(dx_icd_crosswalk(ex["diagnosis"]))
+        xw = ex.derived("dx_icd_crosswalk", lambda: dx_icd_crosswalk(ex["diagnosis"]))
         how = "inner" if spec.setting == "amb" else "left"
     else:
-        xw = broadcast_if_small(dx_snomed_crosswalk(ex["diagnosis"]))
+        xw = ex.derived("dx_snomed_crosswalk", lambda: dx_snomed_crosswalk(ex["diagnosis"]))
         how = "inner"
     rows = rows.join(xw, "dx_id", how)
     keep = [
@@ -184,7 +183,12 @@ def stage_rows(
 def _icd_lookup(ex, spec: DiagnosisModule, opts: MatchOptions, prefix: str) -> DataFrame:
     """Per code text: source concepts that map to the domain, their label and vocabulary."""
     strip = spec.table == "condition_occurrence"
-    cc = code_concepts(ex["concept"], ex["concept_relationship"], spec.domain, config.ICD_VOCABULARIES, strip, opts.fold_case)
+    cc = ex.derived(
+        f"icd_concepts/{spec.domain}/{strip}/{opts.fold_case}",
+        lambda: code_concepts(
+            ex["concept"], ex["concept_relationship"], spec.domain, config.ICD_VOCABULARIES, strip, opts.fold_case
+        ),
+    )
     return cc.select(
         F.col("code_key").alias(f"{prefix}_key"),
         F.col("source_concept_id").alias(f"{prefix}_src"),
@@ -229,7 +233,7 @@ def load_icd_rows(ex, staged: DataFrame, provider: DataFrame, spec: DiagnosisMod
     cut = F.lit(config.ICD10_CUTOVER).cast("timestamp_ntz")
     d = F.col("event_date")
     rows = rows.withColumn("_era_code", F.when(d >= cut, F.col("icd10_code")).when(d < cut, F.col("icd9_code")))
-    lk = broadcast_if_small(_icd_lookup(ex, spec, opts, "_c"))
+    lk = _icd_lookup(ex, spec, opts, "_c")
     cond = code_key("_era_code", opts.fold_case) == F.col("_c_key")
     if opts.match_vocabulary:
         vocab = F.when(d >= cut, F.lit(config.ICD10_VOCABULARY)).otherwise(F.lit(config.ICD9_VOCABULARY))
@@ -247,14 +251,21 @@ def load_icd_rows(ex, staged: DataFrame, provider: DataFrame, spec: DiagnosisMod
 def _snomed_gated(ex, staged: DataFrame, provider: DataFrame, spec: DiagnosisModule, opts: MatchOptions) -> DataFrame:
     """Rows whose SNOMED, ICD-10 and ICD-9 codes all map within the domain, one per combination."""
     rows = _provider_and_visit(staged, provider, spec)
-    cc_sno = code_concepts(ex["concept"], ex["concept_relationship"], spec.domain, config.SNOMED_VOCABULARIES, False, opts.fold_case)
-    sno = broadcast_if_small(
-        cc_sno.select(F.col("code_key").alias("_s_key"), F.col("standard_concept_id").alias("_s_std")).distinct()
+    sno = ex.derived(
+        f"snomed_standards/{spec.domain}/{opts.fold_case}",
+        lambda: code_concepts(
+            ex["concept"], ex["concept_relationship"], spec.domain, config.SNOMED_VOCABULARIES, False, opts.fold_case
+        )
+        .select(F.col("code_key").alias("_s_key"), F.col("standard_concept_id").alias("_s_std"))
+        .distinct(),
+    )
+    strip = spec.table == "condition_occurrence"
+    sources = ex.derived(
+        f"icd_sources/{spec.domain}/{strip}/{opts.fold_case}",
+        lambda: _icd_lookup(ex, spec, opts, "_x").select("_x_key", "_x_src", "_x_code", "_x_label", "_x_vocab").distinct(),
     )
-    base = _icd_lookup(ex, spec, opts, "_x")
-    sources = base.select("_x_key", "_x_src", "_x_code", "_x_label", "_x_vocab").distinct()
-    i10 = broadcast_if_small(sources.select(*[F.col(c).alias(c.replace("_x_", "_i10_")) for c in sources.columns]))
-    i9 = broadcast_if_small(sources.select(*[F.col(c).alias(c.replace("_x_", "_i9_")) for c in sources.columns]))
+    i10 = sources.select(*[F.col(c).alias(c.replace("_x_", "_i10_")) for c in sources.columns])
+    i9 = sources.select(*[F.col(c).alias(c.replace("_x_", "_i9_")) for c in sources.columns])
     c10 = code_key("icd10_code", opts.fold_case) == F.col("_i10_key")
     c9 = code_key("icd9_code", opts.fold_case) == F.col("_i9_key")
     if opts.match_vocabulary:
@@ -284,8 +295,9 @@ def load_observation_rows(ex, staged: DataFrame, provider: DataFrame, spec: Diag
     """Observations: SNOMED standard as concept, the era's ICD code and its standards as the value."""
     rows = _snomed_gated(ex, staged, provider, spec, opts)
     rows = rows.withColumn("_era_src", era_pick("event_date", "_i10_src", "_i9_src"))
-    stds = broadcast_if_small(
-        _icd_lookup(ex, spec, opts, "_v").select(F.col("_v_src"), F.col("_v_std")).distinct()
+    stds = ex.derived(
+        f"icd_standards/{spec.domain}/{opts.fold_case}",
+        lambda: _icd_lookup(ex, spec, opts, "_v").select(F.col("_v_src"), F.col("_v_std")).distinct(),
     )
     rows = rows.join(stds, F.col("_era_src") == F.col("_v_src"), "inner")
     out = rows.select(

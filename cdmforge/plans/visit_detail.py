@@ -15,7 +15,7 @@ from cdmforge.functions.columns import first_non_null, guarded_end_time, left, s
 from cdmforge.operators.events import adt_segment_pairs
 from cdmforge.operators.lookups import decode_codes, map_local_code
 from cdmforge.operators.sequence import number_segments
-from cdmforge.plans.common import attach_provider_id, cohort_for_join
+from cdmforge.plans.common import attach_provider_id, cohort_lookup
 from cdmforge.schemas import VISIT_DETAIL
 from cdmforge.sources.warehouse import conform_to_target
 
@@ -66,7 +66,7 @@ def with_stay_label(df: DataFrame, code_map: DataFrame) -> DataFrame:
 
 def stage_rows(ex) -> DataFrame:
     """Segments of discharged cohort stays, decoded, labelled, ranked and numbered."""
-    members = cohort_for_join(ex["cohort"])
+    members = cohort_lookup(ex)
     segs = segments_with_encounter(ex["adt_event"], ex["encounter"]).where(F.col("hosp_disch_time").isNotNull())
     # Number the segments themselves: the cohort test is a semi-join and every decode comes after the
     # numbering, so neither a patient listed twice nor a code listed twice can shift the ids.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,7 @@ class Extract:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -36,6 +39,19 @@ class Extract:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
 
+    def derived(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A lookup derived from the extract's tables, built and size-checked once per extract.
+
+        Vocabulary-sized tables (crosswalks, concept maps, code lists) and the cohort are used by many
+        jobs of a refresh; the size check (see ``broadcast_if_small``) runs on first use only, and later
+        jobs reuse the same plan and broadcast decision. The extract is read-only, so neither goes stale.
+        """
+        if key not in self._derived:
+            from cdmforge.operators.lookups import broadcast_if_small
+
+            self._derived[key] = broadcast_if_small(build())
+        return self._derived[key]
+
     def check(self, names=None) -> dict[str, DataFrame]:
         """Read each table by its file schema and conform it to the declared one, or fail naming the gap."""
         out = {}
