@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from cdmforge import config
 from cdmforge.functions.columns import code_label, strip_literal
 from cdmforge.operators.lookups import broadcast_if_small
-from cdmforge.session import shared_root
+from cdmforge.session import store
 
 
 def _valid(c: str = "invalid_reason"):
@@ -149,17 +150,18 @@ def code_key(code, fold_case: bool = False):
 
 
 def _frontier_step(df: DataFrame, label: str) -> DataFrame:
-    """Cut the lineage of an iterative result by checkpointing it to the shared checkpoint folder."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage of one round's result: write it once to the shared folder and read it back."""
+    return store(df, f"closure-{label}")
 
 
-def concept_ancestors(relationship: DataFrame, max_depth: int = 64) -> DataFrame:
+def concept_ancestors(relationship: DataFrame) -> DataFrame:
     """Transitive closure of 'Is a' (child to parent): every ancestor of a concept with the fewest hops.
 
     Semi-naive breadth-first expansion: each round extends only the pairs found in the previous round
     by one edge and keeps the pairs not seen before, so every pair is found first at its shortest
-    distance. Each round is checkpointed to keep plans small. Rounds stop when nothing new appears.
+    distance. Each round's new pairs are written once to the shared folder, and the pairs found so far
+    are the union of those rounds, so no round rewrites earlier ones. Rounds stop when nothing new
+    appears, after at most as many rounds as the longest shortest path; there is no depth cap.
     """
     edges = (
         relationship.where(F.col("relationship_id") == config.IS_A)
@@ -168,30 +170,35 @@ def concept_ancestors(relationship: DataFrame, max_depth: int = 64) -> DataFrame
     )
     edges = _frontier_step(edges, "edges")
     probe = broadcast_if_small(edges)
-    found = edges.select(
-        F.col("child").alias("descendant_concept_id"),
-        F.col("parent").alias("ancestor_concept_id"),
-        F.lit(1).alias("min_levels"),
+    frontier = _frontier_step(
+        edges.select(
+            F.col("child").alias("descendant_concept_id"),
+            F.col("parent").alias("ancestor_concept_id"),
+            F.lit(1).alias("min_levels"),
+        ),
+        "ancestors",
     )
-    found = _frontier_step(found, "found")
-    frontier = found
+    rounds = [frontier]
     level = 1
-    while level < max_depth:
+    while True:
         level += 1
+        found = reduce(DataFrame.unionByName, rounds)
         step = (
             frontier.join(probe, F.col("ancestor_concept_id") == F.col("child"), "inner")
             .select("descendant_concept_id", F.col("parent").alias("ancestor_concept_id"))
             .distinct()
         )
-        new = step.join(found, ["descendant_concept_id", "ancestor_concept_id"], "left_anti").withColumn(
-            "min_levels", F.lit(level)
-        )
-        new = _frontier_step(new, "new")
+        new = step.join(
+            found.select("descendant_concept_id", "ancestor_concept_id"),
+            ["descendant_concept_id", "ancestor_concept_id"],
+            "left_anti",
+        ).withColumn("min_levels", F.lit(level))
+        new = _frontier_step(new, "ancestors")
         if new.isEmpty():
             break
-        found = _frontier_step(found.unionByName(new), "found")
+        rounds.append(new)
         frontier = new
-    return found.select(
+    return reduce(DataFrame.unionByName, rounds).select(
         F.col("descendant_concept_id").cast("int"),
         F.col("ancestor_concept_id").cast("int"),
         F.col("min_levels").cast("int"),
@@ -203,11 +210,14 @@ def maps_to_closure(
     relationship: DataFrame,
     domain: str = config.CONDITION_DOMAIN,
     vocabularies: Sequence[str] = config.ICD_VOCABULARIES,
-    max_depth: int = 64,
 ) -> DataFrame:
     """Follow 'Maps to' edges (self loops skipped) from each source concept until a valid standard
     concept of the domain is reached, and stop there. One row per source and reached standard concept,
     with the fewest hops. Sources that reach none give no row.
+
+    Each node is visited once per source, at its fewest hops, so the rounds end when no source has an
+    unvisited node left; there is no depth cap. Each round's newly visited nodes are written once to the
+    shared folder and the visited set is the union of the rounds.
     """
     src = source_concepts(concept, vocabularies, domain, strip_quotes=False).select(
         F.col("concept_id").alias("source_concept_id")
@@ -215,32 +225,32 @@ def maps_to_closure(
     edges = maps_to_edges(relationship).where(F.col("_from") != F.col("_to"))
     edges = broadcast_if_small(_frontier_step(edges, "edges"))
     targets = broadcast_if_small(standard_targets(concept, domain))
-    # (source, node reached, hops); every node is visited once per source, at its fewest hops.
-    frontier = src.select("source_concept_id", F.col("source_concept_id").alias("node"), F.lit(0).alias("hops"))
-    visited = _frontier_step(frontier, "visited")
-    frontier = visited
-    reached = None
+    frontier = _frontier_step(
+        src.select("source_concept_id", F.col("source_concept_id").alias("node"), F.lit(0).alias("hops")), "visited"
+    )
+    visited = [frontier]
+    reached = []
     hops = 0
-    while hops < max_depth:
+    while True:
         hops += 1
+        seen = reduce(DataFrame.unionByName, visited).select("source_concept_id", "node")
         step = (
             frontier.join(edges, F.col("node") == F.col("_from"), "inner")
             .select("source_concept_id", F.col("_to").alias("node"))
             .distinct()
-            .join(visited.select("source_concept_id", "node"), ["source_concept_id", "node"], "left_anti")
+            .join(seen, ["source_concept_id", "node"], "left_anti")
             .withColumn("hops", F.lit(hops))
         )
-        step = _frontier_step(step, "step")
+        step = _frontier_step(step, "visited")
         if step.isEmpty():
             break
-        hit = step.join(targets, F.col("node") == F.col("standard_concept_id"), "left_semi")
-        reached = hit if reached is None else reached.unionByName(hit)
-        visited = _frontier_step(visited.unionByName(step), "visited")
+        visited.append(step)
+        reached.append(step.join(targets, F.col("node") == F.col("standard_concept_id"), "left_semi"))
         # Standard concepts end a path; only the others are expanded further.
         frontier = step.join(targets, F.col("node") == F.col("standard_concept_id"), "left_anti")
-    if reached is None:
+    if not reached:
         return concept.sparkSession.createDataFrame([], "source_concept_id int, standard_concept_id int, hops int")
-    return reached.select(
+    return reduce(DataFrame.unionByName, reached).select(
         F.col("source_concept_id").cast("int"),
         F.col("node").cast("int").alias("standard_concept_id"),
         F.col("hops").cast("int"),

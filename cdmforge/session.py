@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -35,3 +35,15 @@ def new_run_root(spark: SparkSession, label: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared folder and return the stored rows.
+
+    Later plans read the files instead of the plan that made them, which keeps iterative plans small,
+    and the rows survive the loss of any executor because the folder is shared.
+    """
+    spark = df.sparkSession
+    path = new_run_root(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
