@@ -25,6 +25,11 @@ def _valid(c: str = "invalid_reason"):
     return F.coalesce(F.trim(F.col(c)), F.lit("")) == ""
 
 
+def valid_concepts(concept: DataFrame) -> DataFrame:
+    """Concepts whose invalid_reason is NULL, empty or blank."""
+    return concept.where(_valid())
+
+
 def dx_icd_crosswalk(diagnosis: DataFrame) -> DataFrame:
     """Each diagnosis paired with every combination of its ICD-10 and ICD-9 codes.
 

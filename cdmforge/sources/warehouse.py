@@ -121,6 +121,31 @@ class Warehouse:
         conform_to_target(df, schema).write.mode("overwrite").parquet(self.target_path(table))
         return self.read_target(table)
 
+    def append_conformed(self, df: DataFrame, table: str, module: str | None = None) -> DataFrame:
+        """Append ``df`` to a target table, conformed to the target's columns and types.
+
+        This is a plain append: running it twice writes the rows twice. The loads use
+        :meth:`replace_module` instead, which can be repeated; append is for rows known to be new, such
+        as a backfill. On a fact table ``module`` tags the rows, and their surrogate ids continue above
+        the highest id already stored in that module's range, so ids stay unique in the table.
+        """
+        schema, key = TARGETS[table]
+        if "etl_module" in schema.fieldNames():
+            if module is None:
+                raise ValueError(f"appending to {table} needs the module that writes the rows")
+            df = df.withColumn("etl_module", F.lit(module))
+        rows = conform_to_target(df, schema)
+        if key:
+            base = module_id_base(module)
+            top = self.read_target(table).where(F.col(key) >= base).agg(F.max(key)).first()[0]
+            start = base if top is None else top + 1
+            rows = rows.withColumn(key, F.lit(start) + F.monotonically_increasing_id())
+        writer = rows.write.mode("append")
+        if "etl_module" in schema.fieldNames():
+            writer = writer.partitionBy("etl_module")
+        writer.parquet(self.target_path(table))
+        return self.read_target(table)
+
     def empty_table(self, table: str) -> None:
         """Remove every row of a target table, all modules of a fact table included."""
         schema = self.target_schema(table)

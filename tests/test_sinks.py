@@ -132,3 +132,19 @@ def test_ingest_counts_rows_and_nulls(spark, small):
     assert got[("patient", "pat_id")] == (n, 0)
     assert got[("patient", "zip")] == (n, pat.where(F.col("zip").isNull()).count())
     assert got[("diagnosis", "icd10_codes")][1] == 0
+
+
+def test_appends_add_rows_with_new_ids(spark, small):
+    ex = Extract(spark, small)
+    scratch = jobs.fresh_warehouse(spark, "test-append-rows")
+    jobs.run_provider(ex, scratch)
+    rows = jobs.run_diagnosis_module(ex, scratch, diagnoses.CONDITION_ICD_AMB).drop("condition_occurrence_id")
+    wh = jobs.fresh_warehouse(spark, "test-append")
+    once = wh.append_conformed(rows, "condition_occurrence", config.MODULE_CONDITION_ICD_AMB)
+    twice = wh.append_conformed(rows, "condition_occurrence", config.MODULE_CONDITION_ICD_AMB)
+    n = rows.count()
+    assert once.count() == n and twice.count() == 2 * n
+    ids = [r[0] for r in twice.select("condition_occurrence_id").collect()]
+    assert len(set(ids)) == len(ids)
+    with pytest.raises(ValueError):
+        wh.append_conformed(rows, "condition_occurrence")
