@@ -177,7 +177,9 @@ class Warehouse:
         else:
             if order_by:
                 n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-                written = written.repartitionByRange(n, order_by).sortWithinPartitions(order_by)
+                # The partitioned writer needs rows ordered by etl_module; leading with it (one value
+                # here) satisfies that, so the writer adds no sort of its own that would lose the order.
+                written = written.repartitionByRange(n, order_by).sortWithinPartitions("etl_module", order_by)
             (
                 written.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

@@ -148,3 +148,15 @@ def test_appends_add_rows_with_new_ids(spark, small):
     assert len(set(ids)) == len(ids)
     with pytest.raises(ValueError):
         wh.append_conformed(rows, "condition_occurrence")
+
+
+def test_visit_detail_files_are_written_in_id_order(spark, refreshed):
+    _, wh = refreshed
+    path = f"{wh.target_path('visit_detail')}/etl_module={config.MODULE_VISIT_DETAIL}"
+    rows = spark.read.parquet(path).select("visit_detail_id", F.input_file_name().alias("f"))
+    per_file = rows.groupBy("f").agg(F.min("visit_detail_id").alias("lo"), F.max("visit_detail_id").alias("hi"))
+    spans = sorted((r["lo"], r["hi"]) for r in per_file.collect())
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:])), spans
+    for f in [r["f"] for r in per_file.collect()]:
+        ids = [r[0] for r in spark.read.parquet(f).select("visit_detail_id").collect()]
+        assert ids == sorted(ids)
