@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmforge.operators.events import adt_segment_pairs as _pairs
-from cdmforge.operators.sequence import SEGMENT_ORDER, global_row_number as _number, number_segments, rank_in_group
+from cdmforge.operators.sequence import SEGMENT_ORDER, global_row_number as _number, number_segments
 from cdmforge.plans.visit_detail import segment_times, segments_with_encounter, with_stay_label
 from cdmforge.sources.extract import as_extract
 
@@ -18,10 +18,8 @@ def adt_segment_pairs(spark: SparkSession, source) -> DataFrame:
 
 def rank_in_encounter(spark: SparkSession, source) -> DataFrame:
     """Rank of each segment within its encounter by sequence number, then opening time."""
-    segs = _pairs(as_extract(spark, source)["adt_event"])
-    return rank_in_group(segs, ["pat_enc_csn_id"], ["seq_num_in_enc", "open_time"]).select(
-        "open_event_id", "pat_enc_csn_id", "rank"
-    )
+    segs = number_segments(_pairs(as_extract(spark, source)["adt_event"]))
+    return segs.select("open_event_id", "pat_enc_csn_id", "rank")
 
 
 def global_row_number(spark: SparkSession, source) -> DataFrame:

@@ -68,3 +68,22 @@ def test_null_times_sort_first(spark):
     rows = [(3, 1, dt.datetime(2016, 1, 1), 10), (3, 1, None, 11), (2, 5, None, 12)]
     out = {r["open_event_id"]: r["visit_detail_id"] for r in number_segments(_segments(spark, rows)).collect()}
     assert out == {12: 1, 11: 2, 10: 3}
+
+
+def test_a_hot_encounter_is_split_across_partitions(spark):
+    # One encounter holds most segments, with tied sequence numbers; the rest are spread thin.
+    hot = [(1, i // 3, dt.datetime(2018, 1, 1) + dt.timedelta(minutes=i % 2), 10_000 + i) for i in range(1500)]
+    cold = [(c, 1, dt.datetime(2018, 2, 1), c) for c in range(2, 200)]
+    df = _segments(spark, hot + cold)
+    numbered = global_row_number(df, SEGMENT_ORDER, "row_id", 8)
+    hot_buckets = numbered.where(F.col("pat_enc_csn_id") == 1).select("_bucket").distinct().count()
+    assert hot_buckets > 1
+    assert {r["open_event_id"]: r["row_id"] for r in numbered.collect()} == _expected_ids(df)
+    w = Window.partitionBy("pat_enc_csn_id").orderBy(
+        F.col("seq_num_in_enc").asc_nulls_first(), F.col("open_time").asc_nulls_first()
+    )
+    want_rank = {r[0]: r[1] for r in df.select("open_event_id", F.rank().over(w)).collect()}
+    got = number_segments(df, buckets=8).collect()
+    assert {r["open_event_id"]: r["rank"] for r in got} == want_rank
+    first = min(r["visit_detail_id"] for r in got if r["pat_enc_csn_id"] == 1)
+    assert all(r["window_parent_id"] == first for r in got if r["pat_enc_csn_id"] == 1)
