@@ -27,7 +27,7 @@ def condition_table(spark: SparkSession, source, label: str = "conditions") -> D
     wh = jobs.fresh_warehouse(spark, label)
     jobs.run_provider(ex, wh)
     for spec in diagnoses.CONDITION_MODULES:
-        jobs.run_diagnosis_module(ex, wh, spec)
+        jobs.run_diagnosis_module(ex, wh, spec, share_join=True)
     return wh.read_target("condition_occurrence").drop("condition_occurrence_id")
 
 

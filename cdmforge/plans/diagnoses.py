@@ -98,12 +98,46 @@ DEFAULT_MATCH = MatchOptions()
 # ---------------------------------------------------------------------------------------------
 
 
-def _encounters(encounter: DataFrame, setting: str) -> DataFrame:
+def _setting_filter(setting: str):
     if setting == "amb":
-        return encounter.where(
-            F.col("enc_type_c").isNotNull() & (F.col("enc_type_c") != config.HOSPITAL_ENCOUNTER_TYPE)
-        )
-    return encounter.where(F.col("enc_type_c") == config.HOSPITAL_ENCOUNTER_TYPE)
+        return F.col("enc_type_c").isNotNull() & (F.col("enc_type_c") != config.HOSPITAL_ENCOUNTER_TYPE)
+    return F.col("enc_type_c") == config.HOSPITAL_ENCOUNTER_TYPE
+
+
+_ENCOUNTER_COLUMNS = (
+    "pat_enc_csn_id",
+    "contact_date",
+    "enc_type_c",
+    "visit_prov_id",
+    "visit_occurrence_id",
+    "hosp_disch_time",
+    "disch_disp_c",
+    "bill_attend_prov_id",
+)
+
+
+def _diagnosis_columns(encounter_dx: DataFrame) -> DataFrame:
+    return encounter_dx.select(
+        "pat_enc_csn_id",
+        F.col("pat_id").alias("dx_pat_id"),
+        "dx_id",
+        F.col("contact_date").alias("dx_contact_date"),
+        "primary_dx_yn",
+    )
+
+
+def diagnosis_encounters(ex, encounter_dx: DataFrame | None = None) -> DataFrame:
+    """Diagnosis rows joined to their encounter (any non-NULL type), with the columns of both settings.
+
+    This is the one join of fact-sized tables that every diagnosis module makes. A run of several
+    modules (a refresh, the condition analyses) stores it once and passes it to each module's stage,
+    so the diagnosis rows are shuffled against the encounters once rather than once per module.
+    """
+    dx = _diagnosis_columns(ex["encounter_dx"] if encounter_dx is None else encounter_dx)
+    enc = ex["encounter"].where(F.col("enc_type_c").isNotNull()).select(
+        F.col("pat_id").alias("enc_pat_id"), *_ENCOUNTER_COLUMNS
+    )
+    return dx.join(enc, "pat_enc_csn_id", "inner")
 
 
 def stage_rows(
@@ -111,35 +145,42 @@ def stage_rows(
     spec: DiagnosisModule,
     as_of: _dt.datetime = config.DEFAULT_AS_OF,
     encounter_dx: DataFrame | None = None,
+    joined: DataFrame | None = None,
 ) -> DataFrame:
     """Cohort diagnoses of one setting with their code pairs (and SNOMED codes on that route).
 
     The encounter side is filtered and projected before the join, the diagnosis rows meet it on the
     encounter id, and the crosswalk (vocabulary-sized) is broadcast after a size check.
-    ``encounter_dx`` replaces the extract's diagnosis rows, for instance with one micro-batch of a stream.
+    ``encounter_dx`` replaces the extract's diagnosis rows, for instance with one micro-batch of a
+    stream; ``joined`` is a stored :func:`diagnosis_encounters` shared by several modules.
     """
     members = cohort_lookup(ex)
-    enc_cols = ["pat_enc_csn_id", "contact_date", "enc_type_c", "visit_prov_id", "visit_occurrence_id"]
-    if spec.setting == "hsp":
-        enc_cols += ["hosp_disch_time", "disch_disp_c", "bill_attend_prov_id"]
-    enc = _encounters(ex["encounter"], spec.setting)
-    dx = (ex["encounter_dx"] if encounter_dx is None else encounter_dx).select(
-        "pat_enc_csn_id",
-        F.col("pat_id").alias("dx_pat_id"),
-        "dx_id",
-        F.col("contact_date").alias("dx_contact_date"),
-        "primary_dx_yn",
-    )
-    if spec.setting == "amb":
-        # Ambulatory encounters are restricted to the cohort on the encounter's patient.
-        enc = enc.select("pat_id", *enc_cols).join(members, "pat_id", "inner")
+    if joined is not None:
+        rows = joined.where(_setting_filter(spec.setting))
+        if spec.setting == "amb":
+            rows = rows.join(members.withColumnRenamed("pat_id", "enc_pat_id"), "enc_pat_id", "inner")
+    else:
+        dx = _diagnosis_columns(ex["encounter_dx"] if encounter_dx is None else encounter_dx)
+        enc_cols = ["pat_enc_csn_id", "contact_date", "enc_type_c", "visit_prov_id", "visit_occurrence_id"]
+        if spec.setting == "hsp":
+            enc_cols += ["hosp_disch_time", "disch_disp_c", "bill_attend_prov_id"]
+        enc = ex["encounter"].where(_setting_filter(spec.setting))
+        if spec.setting == "amb":
+            # Ambulatory encounters are restricted to the cohort on the encounter's patient, before
+            # the diagnosis rows meet them.
+            enc = enc.select(F.col("pat_id").alias("enc_pat_id"), *enc_cols).join(
+                members.withColumnRenamed("pat_id", "enc_pat_id"), "enc_pat_id", "inner"
+            )
+        else:
+            enc = enc.select(*enc_cols)
         rows = dx.join(enc, "pat_enc_csn_id", "inner")
+    if spec.setting == "amb":
+        rows = rows.withColumn("pat_id", F.col("enc_pat_id"))
     else:
         # Hospital diagnoses are restricted on the diagnosis row's patient.
-        enc = enc.select(*enc_cols)
-        rows = dx.join(enc, "pat_enc_csn_id", "inner").join(
-            members.withColumnRenamed("pat_id", "dx_pat_id"), "dx_pat_id", "inner"
-        ).withColumn("pat_id", F.col("dx_pat_id"))
+        rows = rows.join(members.withColumnRenamed("pat_id", "dx_pat_id"), "dx_pat_id", "inner").withColumn(
+            "pat_id", F.col("dx_pat_id")
+        )
         if spec.route == "icd" or spec.domain == config.CONDITION_DOMAIN:
             att = attending_at_discharge(ex["encounter"], ex["attending"], as_of).select(
                 F.col("pat_enc_csn_id").alias("_att_csn"), F.col("prov_id").alias("attend_prov_id")

@@ -63,9 +63,20 @@ def run_visit_detail(ex, wh: Warehouse) -> DataFrame:
 
 
 def run_diagnosis_module(
-    ex, wh: Warehouse, spec: DiagnosisModule, as_of: _dt.datetime = config.DEFAULT_AS_OF, opts: MatchOptions = diagnoses.DEFAULT_MATCH
+    ex,
+    wh: Warehouse,
+    spec: DiagnosisModule,
+    as_of: _dt.datetime = config.DEFAULT_AS_OF,
+    opts: MatchOptions = diagnoses.DEFAULT_MATCH,
+    share_join: bool = False,
 ) -> DataFrame:
-    staged = wh.stage_replace(diagnoses.stage_rows(ex, spec, as_of), spec.stage_name)
+    """Stage and load one diagnosis module, replacing its rows in the target table.
+
+    With ``share_join`` the diagnosis rows joined to their encounters are stored once per extract and
+    reused by every module that runs on the same extract (see ``diagnoses.diagnosis_encounters``).
+    """
+    joined = ex.stored("diagnosis_encounters", lambda: diagnoses.diagnosis_encounters(ex)) if share_join else None
+    staged = wh.stage_replace(diagnoses.stage_rows(ex, spec, as_of, joined=joined), spec.stage_name)
     rows = diagnoses.load_rows(ex, staged, _provider(ex, wh), spec, opts)
     return wh.replace_module(rows, spec.table, spec.module)
 

@@ -51,7 +51,7 @@ def _runner(job: str, as_of: _dt.datetime) -> Callable[[Extract, Warehouse], Dat
     if job == "load_specimen":
         return jobs.run_specimen
     spec = diagnoses.MODULES[job]
-    return lambda ex, wh: jobs.run_diagnosis_module(ex, wh, spec, as_of)
+    return lambda ex, wh: jobs.run_diagnosis_module(ex, wh, spec, as_of, share_join=True)
 
 
 def run_refresh(
@@ -148,7 +148,7 @@ def assign_identity(spark: SparkSession, source) -> DataFrame:
     wh = jobs.fresh_warehouse(spark, "assign_identity")
     jobs.run_provider(ex, wh)
     for spec in diagnoses.CONDITION_MODULES:
-        jobs.run_diagnosis_module(ex, wh, spec)
+        jobs.run_diagnosis_module(ex, wh, spec, share_join=True)
     return wh.read_target("condition_occurrence")
 
 

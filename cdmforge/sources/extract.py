@@ -27,6 +27,7 @@ class Extract:
         self.root = root.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
         self._derived: dict[str, DataFrame] = {}
+        self._stored: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -39,6 +40,18 @@ class Extract:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
 
+    def stored(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A fact-sized table derived from the extract, written once to the shared folder per extract.
+
+        For intermediate results that several jobs of one run read, such as the diagnosis rows joined
+        to their encounters: the first use writes them, later uses read the files.
+        """
+        if key not in self._stored:
+            from cdmforge.session import store
+
+            self._stored[key] = store(build(), key)
+        return self._stored[key]
+
     def derived(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A lookup derived from the extract's tables, built and size-checked once per extract.
 
