@@ -80,5 +80,6 @@ MODULE_OBSERVATION_AMB = "load_observation_amb"
 MODULE_OBSERVATION_HSP = "load_observation_hsp"
 MODULE_SPECIMEN = "load_specimen"
 
-# Largest number of rows a lookup may have to be broadcast to every task.
+# Largest lookup that is broadcast to every task: rows, and bytes of data.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024

@@ -11,18 +11,50 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cdmforge import config
 from cdmforge.functions.columns import whole_number
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, otherwise ``df`` unchanged.
+_FIXED_WIDTH = {
+    T.BooleanType: 1,
+    T.ByteType: 1,
+    T.ShortType: 2,
+    T.IntegerType: 4,
+    T.FloatType: 4,
+    T.DateType: 4,
+    T.LongType: 8,
+    T.DoubleType: 8,
+    T.TimestampType: 8,
+    T.TimestampNTZType: 8,
+    T.DecimalType: 16,
+}
+
+
+def _value_bytes(field: T.StructField) -> Column:
+    """Bytes one value of ``field`` takes: its fixed width, or the length of its text or JSON form."""
+    c = F.col(field.name)
+    for kind, width in _FIXED_WIDTH.items():
+        if isinstance(field.dataType, kind):
+            return F.lit(width)
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(c), F.lit(0))
+    return F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0))
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT, max_bytes: int = config.BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` of data.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for small lookups and bounded
-    for large ones.
+    One job reads at most ``max_rows + 1`` rows and sums their bytes (text by its encoded length), so the
+    check stays cheap for small lookups and bounded for large ones. Beyond either limit ``df`` is
+    returned unmarked and the planner joins it by shuffling on the key.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    size = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0))
+    rows, total = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    if rows <= max_rows and total <= max_bytes:
         return F.broadcast(df)
     return df
 

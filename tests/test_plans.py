@@ -87,3 +87,10 @@ def test_approximate_persons_are_within_five_percent(spark, small):
     for r in joined:
         assert r["rows"] == r["exact_rows"]
         assert abs(r["persons"] - r["exact"]) <= max(1, 0.05 * r["exact"])
+
+
+def test_broadcast_checks_bytes_as_well_as_rows(spark):
+    wide = spark.range(20).select("id", F.repeat(F.lit("x"), 1000).alias("text"))
+    assert "broadcast" in _plan(spark.range(100).join(broadcast_if_small(wide, 100, 100_000), "id")).lower()
+    joined = spark.range(100).join(broadcast_if_small(wide, 100, 10_000), "id")
+    assert joined._jdf.queryExecution().analyzed().toString().count("broadcast") == 0
