@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdmforge import config
-from cdmforge.functions.columns import first_non_null, guarded_end_time, left, stay_label
+from cdmforge.functions.columns import first_non_null, guarded_end_time, left, stay_label, whole_number
 from cdmforge.operators.events import adt_segment_pairs
 from cdmforge.operators.lookups import decode_codes, map_local_code
 from cdmforge.operators.sequence import number_segments
@@ -56,6 +56,28 @@ def segment_times(df: DataFrame) -> DataFrame:
     return df.withColumn("start_time", start).withColumn("end_time", guarded_end_time("start_time", [e1, e2]))
 
 
+def one_entry_per_code(code_map: DataFrame, vocabularies) -> DataFrame:
+    """The code list of the given vocabularies with one entry per code: the lowest name and its target.
+
+    The descriptive columns of a visit-detail row (stay label, admit source, discharge names and
+    concepts) use this list, so a code listed twice cannot turn one stay segment into two rows.
+    """
+    cm = code_map.where(F.col("source_vocabulary_id").isin(list(vocabularies)))
+    # Codes are grouped by their numeric value, the key the lookups match on ('05' and '5' are one code).
+    best = cm.groupBy("source_vocabulary_id", whole_number("source_code").alias("_code")).agg(
+        F.min(F.struct("source_name", "target_concept_id", "source_code")).alias("_best")
+    )
+    return best.select(
+        "source_vocabulary_id",
+        F.col("_best.source_code").alias("source_code"),
+        F.col("_best.source_name").alias("source_name"),
+        F.col("_best.target_concept_id").alias("target_concept_id"),
+    )
+
+
+DESCRIPTIVE_VOCABULARIES = (config.SH_SERVICE, config.SH_ADMIT, config.SH_DISCHARGE)
+
+
 def with_stay_label(df: DataFrame, code_map: DataFrame) -> DataFrame:
     """Add the service name and the segment label (department with procedure or with room, bed, service)."""
     named = decode_codes(df, code_map, [("pat_service_c", config.SH_SERVICE, "service_name")])
@@ -73,7 +95,8 @@ def stage_rows(ex) -> DataFrame:
     segs = segs.join(members.select("pat_id").distinct(), "pat_id", "left_semi")
     segs = number_segments(segs)
     segs = segs.join(members.select("pat_id", "participant_id", "person_id"), "pat_id", "inner")
-    segs = with_stay_label(segs, ex["code_map"])
+    descriptive = one_entry_per_code(ex["code_map"], DESCRIPTIVE_VOCABULARIES)
+    segs = with_stay_label(segs, descriptive)
     segs = segs.withColumn(
         "visit_code",
         F.when(F.col("pat_lvl_of_care_c") == config.ICU_LEVEL_OF_CARE, F.lit(config.ICU_VISIT_CODE)).otherwise(
@@ -82,7 +105,7 @@ def stage_rows(ex) -> DataFrame:
     )
     segs = decode_codes(
         segs,
-        code_map=ex["code_map"],
+        code_map=descriptive,
         pairs=[("admit_source_c", config.SH_ADMIT, "admit_source_name"), ("disch_disp_c", config.SH_DISCHARGE, "discharge_name")],
     )
     return segs
@@ -93,8 +116,9 @@ def load_rows(ex, staged: DataFrame, provider: DataFrame) -> DataFrame:
     rows = staged.where(F.col("visit_occurrence_id").isNotNull())
     rows = segment_times(rows)
     rows = map_local_code(rows, ex["code_map"], "visit_code", config.SH_VISIT, "visit_detail_concept_id")
-    rows = map_local_code(rows, ex["code_map"], "admit_source_c", config.SH_ADMIT, "admitting_source_concept_id")
-    rows = map_local_code(rows, ex["code_map"], "disch_disp_c", config.SH_DISCHARGE, "discharge_to_concept_id")
+    descriptive = one_entry_per_code(ex["code_map"], DESCRIPTIVE_VOCABULARIES)
+    rows = map_local_code(rows, descriptive, "admit_source_c", config.SH_ADMIT, "admitting_source_concept_id")
+    rows = map_local_code(rows, descriptive, "disch_disp_c", config.SH_DISCHARGE, "discharge_to_concept_id")
     rows = attach_provider_id(rows, provider, "attending_prov_id")
     out = rows.select(
         "visit_detail_id",

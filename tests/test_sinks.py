@@ -160,3 +160,11 @@ def test_visit_detail_files_are_written_in_id_order(spark, refreshed):
     for f in [r["f"] for r in per_file.collect()]:
         ids = [r[0] for r in spark.read.parquet(f).select("visit_detail_id").collect()]
         assert ids == sorted(ids)
+
+
+def test_visit_detail_table_has_one_row_per_contract_row(spark, refreshed):
+    # Codes listed twice in the admit, discharge and service lists must not multiply stay segments.
+    _, wh = refreshed
+    table = wh.read_target("visit_detail")
+    key = ["visit_detail_id", "visit_detail_concept_id"]
+    assert table.count() == table.select(*key).distinct().count()
