@@ -87,3 +87,22 @@ def test_a_hot_encounter_is_split_across_partitions(spark):
     assert {r["open_event_id"]: r["rank"] for r in got} == want_rank
     first = min(r["visit_detail_id"] for r in got if r["pat_enc_csn_id"] == 1)
     assert all(r["window_parent_id"] == first for r in got if r["pat_enc_csn_id"] == 1)
+
+
+def test_visit_detail_ids_do_not_depend_on_partition_count(spark, small):
+    from cdmforge.plans import visit_detail
+    from cdmforge.sources.extract import Extract
+
+    def ids(parts):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            rows = visit_detail.stage_rows(Extract(spark, small))
+            return {r["open_event_id"]: (r["visit_detail_id"], r["rank"], r["visit_detail_parent_id"])
+                    for r in rows.select("open_event_id", "visit_detail_id", "rank", "visit_detail_parent_id").collect()}
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+    first = ids(8)
+    assert first and sorted(v[0] for v in first.values()) == list(range(1, len(first) + 1))
+    assert ids(3) == first
+    assert ids(13) == first
