@@ -162,7 +162,7 @@ def test_visit_detail_files_are_written_in_id_order(spark, refreshed):
         assert ids == sorted(ids)
 
 
-def test_visit_detail_table_has_one_row_per_contract_row(spark, refreshed):
+def test_visit_detail_table_has_one_row_per_segment_and_concept(spark, refreshed):
     # Codes listed twice in the admit, discharge and service lists must not multiply stay segments.
     _, wh = refreshed
     table = wh.read_target("visit_detail")
