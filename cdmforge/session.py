@@ -9,22 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+#: Folder of each local application that names none, by application id.
+_local_roots: dict[str, str] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints, taken from ``spark.checkpoint.dir``.
 
     A cluster names a folder that every executor can reach. Only a local session without the setting
-    gets a fresh folder of its own, which is then recorded in the session so later calls agree.
+    gets a fresh folder of its own, the same one for as long as the application runs.
     """
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="cdmforge-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = _local_roots.get(context.applicationId)
+        if root is None:
+            root = _local_roots[context.applicationId] = tempfile.mkdtemp(prefix="cdmforge-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
