@@ -23,6 +23,7 @@ assert shared_root(spark) == shared_root(spark)
 def test_load_without_checkpoint_setting(small, tmp_path):
     repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     env = os.environ | {"PYTHONPATH": repo + os.pathsep + os.environ.get("PYTHONPATH", ""), "TMPDIR": str(tmp_path)}
+    env["SPARK_CONF_DIR"] = str(tmp_path)  # no site defaults
     done = subprocess.run(
         [sys.executable, "-c", SCRIPT, small], env=env, cwd=tmp_path, capture_output=True, text=True, timeout=300
     )
