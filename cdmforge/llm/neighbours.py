@@ -139,8 +139,8 @@ def nearest_neighbours(
     schema = "query_id long, rank int, vec_id long, score double"
     if not total:
         return spark.createDataFrame([], schema)
-    sample = np.array([r.vector for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).collect()])
-    lists = fit_lists(sample, max(1, round(math.sqrt(total))))
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toArrow()["vector"]
+    lists = fit_lists(np.stack(sample.to_numpy()), max(1, round(math.sqrt(total))))
     shared, n_lists = spark.sparkContext.broadcast(lists), len(lists.centroids)
     probes = min(n_lists, max(min_probes, round(probe_share * n_lists)))
 
