@@ -15,7 +15,7 @@ from cdmforge.llm import exact, language, lines, mixing, neighbours, samples, si
 from cdmforge.llm.text import crc_remainder, read
 
 #: Texts of each label that a classifier is fitted to.
-TOXICITY_SAMPLE, LANGUAGE_SAMPLE = 1500, 400
+TOXICITY_SAMPLE, LANGUAGE_SAMPLE = 1000, 400
 
 BLOCKED = ("net/", "example.com/de/")
 ALLOWED = ("example.net/en/", "org/fr/")

@@ -12,7 +12,8 @@ def labelled_sample(
     """Up to ``per_label`` texts for each value of ``labels`` (``doc_id, label``), as (text, label) pairs.
 
     The choice depends on the ids alone and is made before any text is read. Null labels, and documents that
-    are null, empty or longer than ``max_chars``, are left out of the sample.
+    are null, empty or longer than ``max_chars``, are left out of the sample. Up to 1000 texts a label, Spark
+    cuts every label down before the shuffle (``spark.sql.optimizer.windowGroupLimitThreshold``).
     """
     by_label = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
