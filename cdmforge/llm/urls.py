@@ -43,8 +43,10 @@ m.trains.test/timetable stories.test/en/455 www.theory.test/notes farming.test/e
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The built-in training table: ``url, block`` (1.0 or 0.0)."""
-    rows = [(f"https://{u}", 1.0) for u in UNWANTED.split()] + [(f"https://{u}", 0.0) for u in WANTED.split()]
-    return spark.createDataFrame(rows, "url string, block double")
+    kinds = [F.struct(F.lit(" ".join(urls.split())).alias("urls"), F.lit(block).alias("block")) for urls, block in ((UNWANTED, 1.0), (WANTED, 0.0))]
+    rows = spark.range(1).select(F.explode(F.array(*kinds)).alias("kind"))
+    rows = rows.select(F.explode(F.split("kind.urls", " ")).alias("url"), "kind.block")
+    return rows.select(F.concat(F.lit("https://"), "url").alias("url"), "block")
 
 
 def host_of(url: Column) -> Column:
