@@ -13,6 +13,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -87,8 +88,13 @@ def encode(
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_one = encoding(shared.value).encode_ordinary
         for batch in batches:
-            ids = pa.array([encode_one(value.as_py()) for value in batch.column(batch.num_columns - 1)], pa.list_(pa.int32()))
-            yield pa.record_batch([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "ids"])
+            for start in range(0, batch.num_rows, 64):
+                part = batch.slice(start, 64)
+                # Arrays of four-byte ids: lists of Python numbers would take nine times the memory.
+                found = [np.array(encode_one(value.as_py()), np.int32) for value in part.column(part.num_columns - 1)]
+                yield pa.record_batch(
+                    [*part.columns[:-1], pa.array(found, pa.list_(pa.int32()))], [*part.schema.names[:-1], "ids"]
+                )
 
     short = rows.where(F.length("text") <= chunk).mapInArrow(to_ids, "doc_id long, ids array<int>")
     long = rows.where(F.length("text") > chunk).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
@@ -106,6 +112,6 @@ def decode(tokens: DataFrame, ranks: bytes, ids_col: str = "ids") -> DataFrame:
     @F.arrow_udf("binary")
     def to_bytes(ids: pa.Array) -> pa.Array:
         decode_one = encoding(shared.value).decode_bytes
-        return pa.array([None if row is None else decode_one(row) for row in ids.to_pylist()], pa.binary())
+        return pa.array([decode_one(row.as_py()) if row.is_valid else None for row in ids], pa.binary())
 
     return tokens.withColumn("decoded", to_bytes(F.col(ids_col)))
