@@ -14,7 +14,7 @@ from cdmforge import config
 
 ColumnOrName = Column | str
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"  # unlike $, \z does not match before a final newline
 
 
 def _c(c: ColumnOrName) -> Column:

@@ -56,11 +56,11 @@ def adt_segment_pairs(adt_event: DataFrame, keep_location: bool = False) -> Data
     """Each opening ADT event paired with the closing event it points to: one stay segment.
 
     Repeated identical events count once (each side is deduplicated before the join); an opening
-    event whose closing event is absent gives no segment. Both sides shuffle on the encounter id only,
-    so the join and the deduplication share one partitioning.
+    event whose closing event is absent gives no segment. Each side is shuffled once, on the join's keys,
+    which also bring its repeated rows together.
     """
-    opens = opening_events(adt_event).distinct()
-    closes = closing_events(adt_event).distinct()
+    opens = opening_events(adt_event).repartition("pat_enc_csn_id", "pat_id", "next_out_event_id").distinct()
+    closes = closing_events(adt_event).repartition("_close_csn", "_close_pat_id", "close_event_id").distinct()
     pairs = opens.join(
         closes,
         (F.col("pat_enc_csn_id") == F.col("_close_csn"))
@@ -80,11 +80,6 @@ def attending_at_discharge(
     A left point-in-interval join on the encounter id: both bounds inclusive, an open end meaning
     ``as_of``. Overlapping intervals give several rows; a stay with no covering interval (or no
     discharge time) keeps one row with a NULL provider; repeated rows count once.
-
-    It runs as an inner equi-join on the encounter id with the interval test as a residual condition,
-    which adaptive execution can split on either side if one stay has very many attending rows, plus an
-    anti-join that adds the stays nothing covers. The anti-join side is the distinct covered stays, so
-    no stay's rows gather in one task.
     """
     stays = encounter.where(F.col("enc_type_c") == config.HOSPITAL_ENCOUNTER_TYPE).select(
         "pat_enc_csn_id", "hosp_disch_time"
@@ -95,18 +90,12 @@ def attending_at_discharge(
         F.col("attend_from_date").alias("_a_from"),
         F.coalesce(F.col("attend_to_date"), F.lit(as_of).cast("timestamp_ntz")).alias("_a_to"),
     )
-    covered = stays.join(
-        spans,
+    covers = (
         (F.col("pat_enc_csn_id") == F.col("_a_csn"))
         & (F.col("hosp_disch_time") >= F.col("_a_from"))
-        & (F.col("hosp_disch_time") <= F.col("_a_to")),
-        "inner",
-    ).select("pat_enc_csn_id", "hosp_disch_time", "prov_id")
-    covered_stays = covered.select(F.col("pat_enc_csn_id").alias("_c_csn")).distinct()
-    uncovered = stays.join(covered_stays, F.col("pat_enc_csn_id") == F.col("_c_csn"), "left_anti").select(
-        "pat_enc_csn_id", "hosp_disch_time", F.lit(None).cast("string").alias("prov_id")
+        & (F.col("hosp_disch_time") <= F.col("_a_to"))
     )
-    return covered.unionByName(uncovered).distinct()
+    return stays.join(spans, covers, "left").select("pat_enc_csn_id", "hosp_disch_time", "prov_id").distinct()
 
 
 def open_stays(

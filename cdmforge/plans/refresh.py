@@ -3,8 +3,8 @@
 A full refresh empties every target and runs the jobs parents first: provider, then person, then the
 facts (visit detail, the four condition modules, the two observation modules), then specimen, which
 needs the loaded persons. Each finished job is recorded in the warehouse ledger with the run's
-``as_of``; a resumed refresh skips the jobs recorded with the same ``as_of`` and redoes the rest. Fact
-modules replace only their own partition, and only after their rows are fully written aside, so a stop
+``as_of`` and extract; a resumed refresh skips the jobs recorded with the same ones and redoes the rest. Fact
+modules replace only their own partition, and only when their rows are fully written, so a stop
 at any point leaves either the old or the new rows of a module visible, never part of them.
 """
 
@@ -64,9 +64,11 @@ def run_refresh(
     """Run every job in order; return the names of the jobs that ran (skipped ones left out).
 
     Without ``resume`` the ledger is cleared and every target emptied first. With ``resume`` the jobs
-    already recorded for the same ``as_of`` are skipped. ``stop_after`` raises :class:`RefreshStopped`
+    already recorded for the same ``as_of`` and extract are skipped. The extract's schema is checked first, so
+    a missing table or column stops the refresh before any target changes. ``stop_after`` raises :class:`RefreshStopped`
     once that many jobs have run, which is how a stop part way through is reproduced.
     """
+    ex.check()
     done = wh.completed_jobs() if resume else {}
     if not resume:
         wh.clear_ledger()
@@ -74,10 +76,10 @@ def run_refresh(
             wh.empty_table(table)
     ran = []
     for job, table, _module in REFRESH_ORDER:
-        if done.get(job) == as_of:
+        if done.get(job) == (as_of, ex.root):
             continue
         written = _runner(job, as_of)(ex, wh)
-        wh.record_done(job, as_of, written.count())
+        wh.record_done(job, as_of, written.count(), ex.root)
         ran.append(job)
         if stop_after is not None and len(ran) >= stop_after:
             raise RefreshStopped(f"stopped after {job}")

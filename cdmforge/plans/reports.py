@@ -109,14 +109,20 @@ def attending_at_discharge(spark: SparkSession, source, as_of: _dt.datetime = co
 def unmapped_diagnosis_codes(spark: SparkSession, source) -> DataFrame:
     """ICD codes in force on cohort diagnosis rows that map to no standard Condition or Observation concept.
 
-    One row per (era, code) with the number of diagnosis rows using it and of distinct patients. The
+    One row per (era, code) with the number of diagnosis rows using it and of distinct patients. A row counts
+    once for a code however many pairs of ICD-10 and ICD-9 codes its diagnosis has. The
     mapped codes form a vocabulary-sized set that is broadcast after a size check, so the anti-join
     does not shuffle the diagnosis rows, whose hot diagnosis would otherwise land in one task.
     """
     ex = as_extract(spark, source)
     members = cohort_for_join(ex["cohort"]).select("pat_id").distinct()
     dx = ex["encounter_dx"].join(members, "pat_id", "left_semi")
-    rows = era_code_choice_rows(dx, ex["diagnosis"]).where(F.col("era_code").isNotNull())
+    pairs = dx_icd_crosswalk(ex["diagnosis"])
+    codes = pairs.select("dx_id", F.lit("ICD10").alias("era"), F.col("icd10_code").alias("era_code")).union(
+        pairs.select("dx_id", F.lit("ICD9"), "icd9_code")
+    )
+    codes = broadcast_if_small(codes.where(F.col("era_code").isNotNull()).distinct())
+    rows = dx.withColumn("era", era("contact_date", null_era="ICD9")).join(codes, ["dx_id", "era"])
     mapped = (
         standard_concept_map(ex["concept"], ex["concept_relationship"], config.CONDITION_DOMAIN)
         .select("source_code")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdmforge.operators.events import adt_segment_pairs as _pairs
@@ -18,8 +18,9 @@ def adt_segment_pairs(spark: SparkSession, source) -> DataFrame:
 
 def rank_in_encounter(spark: SparkSession, source) -> DataFrame:
     """Rank of each segment within its encounter by sequence number, then opening time."""
-    segs = number_segments(_pairs(as_extract(spark, source)["adt_event"]))
-    return segs.select("open_event_id", "pat_enc_csn_id", "rank")
+    stay = Window.partitionBy("pat_enc_csn_id").orderBy("seq_num_in_enc", "open_time")
+    segs = _pairs(as_extract(spark, source)["adt_event"])
+    return segs.select("open_event_id", "pat_enc_csn_id", F.rank().over(stay).alias("rank"))
 
 
 def global_row_number(spark: SparkSession, source) -> DataFrame:

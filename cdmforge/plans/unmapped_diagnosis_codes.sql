@@ -19,14 +19,15 @@ mapped AS (
       AND coalesce(trim(s.invalid_reason), '') = ''
       AND c.standard_concept = 'S' AND coalesce(trim(c.invalid_reason), '') = '' AND c.domain_id = s.domain_id
 ),
-rws AS (
-    SELECT d.pat_id,
-           CASE WHEN d.contact_date >= TIMESTAMP '2015-10-01' THEN 'ICD10' ELSE 'ICD9' END AS era,
-           CASE WHEN d.contact_date >= TIMESTAMP '2015-10-01' THEN xw.icd10_code ELSE xw.icd9_code END AS era_code
-    FROM encounter_dx d JOIN xw ON xw.dx_id = d.dx_id
-    WHERE d.pat_id IN (SELECT pat_id FROM cohort)
+codes AS (
+    SELECT dx_id, 'ICD10' AS era, icd10_code AS era_code FROM xw
+    UNION
+    SELECT dx_id, 'ICD9', icd9_code FROM xw
 )
-SELECT era, era_code, count(*) AS dx_rows, count(DISTINCT pat_id) AS patients
-FROM rws
-WHERE era_code IS NOT NULL AND rtrim(era_code) NOT IN (SELECT concept_code FROM mapped)
-GROUP BY era, era_code
+SELECT c.era, c.era_code, count(*) AS dx_rows, count(DISTINCT d.pat_id) AS patients
+FROM encounter_dx d
+JOIN codes c ON c.dx_id = d.dx_id
+    AND c.era = CASE WHEN d.contact_date >= TIMESTAMP '2015-10-01' THEN 'ICD10' ELSE 'ICD9' END
+WHERE d.pat_id IN (SELECT pat_id FROM cohort)
+  AND c.era_code IS NOT NULL AND rtrim(c.era_code) NOT IN (SELECT concept_code FROM mapped)
+GROUP BY c.era, c.era_code

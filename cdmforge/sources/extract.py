@@ -18,8 +18,9 @@ class ExtractSchemaError(ValueError):
 class Extract:
     """Extract tables under one root folder, one Parquet table per name.
 
-    Tables are read with the declared schema, so Parquet column pruning and filter pushdown apply and
-    no schema inference runs. ``check()`` validates the files against the declared schemas.
+    Every table is checked against its declared schema when it is first used: a missing table or column,
+    or a type that does not convert, raises :class:`ExtractSchemaError` instead of reading as NULL.
+    Column pruning and filter pushdown still reach the Parquet scan.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -34,7 +35,7 @@ class Extract:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.schema(EXTRACT[name]).parquet(self.path(name))
+            self._cache[name] = self.check([name])[name]
         return self._cache[name]
 
     def __getitem__(self, name: str) -> DataFrame:

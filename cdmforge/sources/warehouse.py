@@ -3,28 +3,27 @@
 Layout under the root::
 
     staging/<name>/                      rebuilt on every run (drop and recreate)
-    targets/<table>/                     provider and person, replaced whole
+    targets/<table>/part=all/            provider and person, replaced whole
     targets/<table>/etl_module=<m>/      fact tables, one partition per loading module
-    pending/<table>/<m>-<run>/           a module's finished rows before they replace the old ones
     ledger/<job>/                        one record per completed job of a refresh
 
-Fact modules are replaced with dynamic partition overwrite: Spark writes the new partition aside and
-swaps it in when the job commits, so a failed rerun leaves the module's earlier rows in place and other
-modules are never touched. An empty result clears its partition with a static overwrite instead,
-because a dynamic overwrite with no rows would keep the old ones.
+Tables and modules are replaced with dynamic partition overwrite: Spark writes the new partition aside and
+swaps it in when the job commits, so a failed rerun leaves the earlier rows in place and other modules are
+never touched. An empty result clears its partition with a static overwrite instead, because a dynamic
+overwrite with no rows would keep the old ones.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdmforge.schemas import TARGETS
 
+LEDGER = "job string, as_of timestamp_ntz, row_count bigint, extract string"
+
 # Surrogate ids are the module's base plus a per-partition position; each module owns one range.
 _ID_RANGE_BITS = 56
 _MODULE_ORDER = (
@@ -51,11 +50,9 @@ def conform_to_target(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def module_id_base(module: str) -> int:
     """First surrogate id of a module; the ranges of different modules never overlap."""
-    if module in _MODULE_ORDER:
-        rank = _MODULE_ORDER.index(module) + 1
-    else:
-        rank = 16 + (sum(module.encode()) % 100)
-    return rank << _ID_RANGE_BITS
+    if module not in _MODULE_ORDER:
+        raise ValueError(f"module {module} has no range of surrogate ids; add it at the end of _MODULE_ORDER")
+    return _MODULE_ORDER.index(module) + 1 << _ID_RANGE_BITS
 
 
 def assign_identity(df: DataFrame, id_col: str, module: str) -> DataFrame:
@@ -83,11 +80,14 @@ class Warehouse:
         return f"{self.root}/targets/{table}"
 
     def _exists(self, path: str) -> bool:
+        """Whether a table has been written there; unreadable files raise."""
         try:
             self.spark.read.parquet(path).schema
             return True
-        except AnalysisException:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
 
     # -- staging -----------------------------------------------------------------------------
     def stage_replace(self, df: DataFrame, name: str) -> DataFrame:
@@ -116,11 +116,31 @@ class Warehouse:
         return conform_to_target(self.spark.read.parquet(path), schema)
 
     def replace_table(self, df: DataFrame, table: str) -> DataFrame:
-        """Replace a whole dimension table (provider, person) with ``df``; return the written rows."""
+        """Replace a whole dimension table with ``df``; return the written rows.
+
+        The rows live in one partition, so a failed run keeps the earlier table.
+        """
         schema, _ = TARGETS[table]
-        conform_to_target(df, schema).write.mode("overwrite").parquet(self.target_path(table))
+        self._replace_partition(conform_to_target(df, schema), table, "part", "all")
         return self.read_target(table)
 
+    def _replace_partition(self, rows: DataFrame, table: str, column: str, value: str, order_by: str | None = None) -> None:
+        """Write ``rows`` once as the partition ``column=value`` of a target table, in place of the earlier one."""
+        seen = Observation()
+        # Finding the ranges for ``order_by`` may count rows twice; only whether there are any matters.
+        rows = rows.withColumn(column, F.lit(value)).observe(seen, F.count(F.lit(1)).alias("rows"))
+        if order_by:
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+            # The partitioned writer needs rows ordered by the partition column; leading with it (one value
+            # here) satisfies that, so the writer adds no sort of its own that would lose the order.
+            rows = rows.repartitionByRange(n, order_by).sortWithinPartitions(column, order_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column)
+        writer.parquet(self.target_path(table))
+        if not seen.get["rows"]:
+            fields = [f for f in self.target_schema(table).fields if f.name != column]
+            empty = self.spark.createDataFrame([], T.StructType(fields))
+            empty.write.mode("overwrite").parquet(f"{self.target_path(table)}/{column}={value}")
+
     def append_conformed(self, df: DataFrame, table: str, module: str | None = None) -> DataFrame:
         """Append ``df`` to a target table, conformed to the target's columns and types.
 
@@ -137,55 +157,39 @@ class Warehouse:
         rows = conform_to_target(df, schema)
         if key:
             base = module_id_base(module)
-            top = self.read_target(table).where(F.col(key) >= base).agg(F.max(key)).first()[0]
+            own = (F.col(key) >= base) & (F.col(key) < base + (1 << _ID_RANGE_BITS))
+            top = self.read_target(table).where(own).agg(F.max(key)).first()[0]
             start = base if top is None else top + 1
             rows = rows.withColumn(key, F.lit(start) + F.monotonically_increasing_id())
         writer = rows.write.mode("append")
         if "etl_module" in schema.fieldNames():
             writer = writer.partitionBy("etl_module")
+        else:
+            writer = rows.withColumn("part", F.lit("all")).write.mode("append").partitionBy("part")
         writer.parquet(self.target_path(table))
         return self.read_target(table)
 
     def empty_table(self, table: str) -> None:
         """Remove every row of a target table, all modules of a fact table included."""
-        schema = self.target_schema(table)
-        empty = self.spark.createDataFrame([], schema)
+        empty = self.spark.createDataFrame([], self.target_schema(table))
+        column = "etl_module" if "etl_module" in empty.columns else "part"
+        if column == "part":
+            empty = empty.withColumn("part", F.lit("all"))
         writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if "etl_module" in schema.fieldNames():
-            writer = writer.partitionBy("etl_module")
-        writer.parquet(self.target_path(table))
+        writer.partitionBy(column).parquet(self.target_path(table))
 
     def replace_module(self, df: DataFrame, table: str, module: str, order_by: str | None = None) -> DataFrame:
         """Replace only ``module``'s rows of a fact table with ``df``; other modules stay as they are.
 
-        The rows are first written aside with their surrogate ids. A non-empty result then replaces the
-        module's partition by dynamic partition overwrite; an empty one clears the partition.
-        ``order_by`` writes the rows range-partitioned and sorted by that column.
+        A non-empty result replaces the module's partition by dynamic partition overwrite; an empty one
+        clears the partition. ``order_by`` writes the rows range-partitioned and sorted by that column.
         Returns the module's rows as now stored.
         """
         schema, key = TARGETS[table]
         rows = conform_to_target(df.withColumn("etl_module", F.lit(module)), schema)
         if key:
             rows = assign_identity(rows, key, module)
-        pending = f"{self.root}/pending/{table}/{module}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("overwrite").parquet(pending)
-        written = self.spark.read.parquet(pending)
-        if written.isEmpty():
-            part = self.target_schema(table)
-            empty = self.spark.createDataFrame([], T.StructType([f for f in part.fields if f.name != "etl_module"]))
-            empty.write.mode("overwrite").parquet(f"{self.target_path(table)}/etl_module={module}")
-        else:
-            if order_by:
-                n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-                # The partitioned writer needs rows ordered by etl_module; leading with it (one value
-                # here) satisfies that, so the writer adds no sort of its own that would lose the order.
-                written = written.repartitionByRange(n, order_by).sortWithinPartitions("etl_module", order_by)
-            (
-                written.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("etl_module")
-                .parquet(self.target_path(table))
-            )
+        self._replace_partition(rows, table, "etl_module", module, order_by)
         return self.read_module(table, module)
 
     def read_module(self, table: str, module: str) -> DataFrame:
@@ -195,27 +199,23 @@ class Warehouse:
     def ledger_path(self) -> str:
         return f"{self.root}/ledger"
 
-    def record_done(self, job: str, as_of, rows: int) -> None:
-        schema = "job string, as_of timestamp_ntz, row_count bigint"
-        self.spark.createDataFrame([(job, as_of, rows)], schema).coalesce(1).write.mode("overwrite").json(
+    def record_done(self, job: str, as_of, rows: int, extract: str) -> None:
+        self.spark.createDataFrame([(job, as_of, rows, extract)], LEDGER).coalesce(1).write.mode("overwrite").json(
             f"{self.ledger_path()}/{job}"
         )
 
-    def completed_jobs(self) -> dict[str, object]:
-        """Jobs recorded as finished, with the ``as_of`` they ran with."""
+    def completed_jobs(self) -> dict[str, tuple]:
+        """Jobs recorded as finished, with the ``as_of`` and the extract they ran with."""
         try:
-            done = self.spark.read.schema("job string, as_of timestamp_ntz, row_count bigint").json(
-                f"{self.ledger_path()}/*"
-            )
-            return {r["job"]: r["as_of"] for r in done.select("job", "as_of").collect()}
+            done = self.spark.read.schema(LEDGER).json(f"{self.ledger_path()}/*")
+            return {r["job"]: (r["as_of"], r["extract"]) for r in done.collect()}
         except AnalysisException:
             return {}
 
     def clear_ledger(self) -> None:
         """Start a new refresh: mark every job as not yet done."""
-        schema = "job string, as_of timestamp_ntz, row_count bigint"
         # An empty record set replaces each earlier record.
         for job in self.completed_jobs():
-            self.spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").json(
+            self.spark.createDataFrame([], LEDGER).coalesce(1).write.mode("overwrite").json(
                 f"{self.ledger_path()}/{job}"
             )
