@@ -49,6 +49,8 @@ EXTRACT: dict[str, T.StructType] = {
     "code_map": _struct(
         ("source_vocabulary_id", _S), ("source_code", _S), ("source_name", _S), ("target_concept_id", _I)
     ),
+    "facility": _struct(("facility_id", _L), ("facility_name", _S)),
+    "department": _struct(("department_id", _L), ("department_name", _S), ("rev_loc_id", _L)),
     "staff": _struct(
         ("prov_id", _S),
         ("prov_name", _S),
@@ -271,6 +273,9 @@ SPECIMEN = _struct(
     ("etl_module", _S),
 )
 
+# Tables that only the care-site load reads; an extract for the other loads may lack them.
+SITE_TABLES = ("facility", "department")
+
 # Target tables, their schemas and the surrogate key added at write time (None: no key).
 TARGETS: dict[str, tuple[T.StructType, str | None]] = {
     "provider": (PROVIDER, None),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cdmforge.schemas import EXTRACT
+from cdmforge.schemas import EXTRACT, SITE_TABLES
 
 
 class ExtractSchemaError(ValueError):
@@ -67,9 +67,12 @@ class Extract:
         return self._derived[key]
 
     def check(self, names=None) -> dict[str, DataFrame]:
-        """Read each table by its file schema and conform it to the declared one, or fail naming the gap."""
+        """Read each table by its file schema and conform it to the declared one, or fail naming the gap.
+
+        Without ``names``, these are all tables but those that only the care-site load reads.
+        """
         out = {}
-        for name in names or EXTRACT:
+        for name in names or [n for n in EXTRACT if n not in SITE_TABLES]:
             declared = EXTRACT[name]
             try:
                 found = self.spark.read.parquet(self.path(name))
