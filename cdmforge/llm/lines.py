@@ -167,7 +167,8 @@ def drop_lines(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text
         return pa.array([None if bits is None else kept_lines(text, bits) for text, bits in both], pa.string())
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    joined = rows.join(bitmaps, "doc_id", "left")
+    # The bitmaps grow with the corpus, so they are never broadcast: the plan is the same at every size.
+    joined = rows.join(bitmaps.hint("merge"), "doc_id", "left")
     # Only texts that lose lines go through Python.
     changed = apply(F.when(F.col("keep").isNotNull(), F.col("text")), F.col("keep"))
     return joined.select(
