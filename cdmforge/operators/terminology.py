@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdmforge import config
@@ -154,6 +154,50 @@ def code_key(code, fold_case: bool = False):
     return F.upper(F.rtrim(c)) if fold_case else F.rtrim(c)
 
 
+def diagnosis_codes(diagnosis: DataFrame) -> DataFrame:
+    """``dx_id, system`` ('icd10' or 'icd9') ``, code_key`` of every ICD code of every diagnosis."""
+    lists = [("icd10", "icd10_codes"), ("icd9", "icd9_codes")]
+    parts = [
+        diagnosis.select("dx_id", F.lit(system).alias("system"), F.explode(codes).alias("code")) for system, codes in lists
+    ]
+    return parts[0].union(parts[1]).select("dx_id", "system", code_key("code").alias("code_key")).distinct()
+
+
+def name_words(name):
+    """The distinct words of a name in lower case: runs of letters, combining marks and digits."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)))
+
+
+def suggest_standard_concepts(diagnosis: DataFrame, concept: DataFrame, relationship: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` standard concepts named most like each diagnosis that has no standard concept.
+
+    Similarity is the share of words that both names have among those that either has; names without a common
+    word are never suggested. Names meet on their words. Those with the same words are compared once, and only
+    the ``k`` lowest concept ids of the same words can be among the suggestions.
+    """
+    domains = [config.CONDITION_DOMAIN, config.OBSERVATION_DOMAIN]
+    mapped = reduce(DataFrame.union, [standard_concept_map(concept, relationship, d).select("source_code") for d in domains])
+    known = diagnosis_codes(diagnosis).join(mapped, F.col("code_key") == F.col("source_code"), "left_semi")
+    words = lambda name: F.array_sort(name_words(F.col(name)))
+    open_ = diagnosis.where(F.col("dx_name").isNotNull()).join(known, "dx_id", "left_anti").select("dx_id", "dx_name", words("dx_name").alias("words"))
+    targets = reduce(DataFrame.union, [standard_targets(concept, d) for d in domains])
+    names = concept.join(targets, F.col("concept_id") == F.col("standard_concept_id"), "left_semi")
+    names = names.select("concept_id", "concept_name", words("concept_name").alias("concept_words"))
+    same = Window.partitionBy("concept_words").orderBy("concept_id")
+    names = store(names.withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= k).drop("_n"), "concept-names")
+
+    asked = open_.select("words").distinct().select("words", F.explode("words").alias("word"))
+    offered = names.select("concept_words").distinct().select("concept_words", F.explode("concept_words").alias("word"))
+    common = asked.join(offered, "word").groupBy("words", "concept_words").agg(F.count(F.lit(1)).alias("both"))
+    either = F.size("words") + F.size("concept_words") - F.col("both")
+    near = common.select("words", "concept_words", (F.col("both") / either).alias("similarity"))
+    best = Window.partitionBy("words").orderBy(F.desc("similarity"), "concept_id")
+    ranked = near.join(names, "concept_words").withColumn("suggestion_rank", F.row_number().over(best))
+    return open_.join(ranked.where(F.col("suggestion_rank") <= k), "words").select(
+        "dx_id", "dx_name", "suggestion_rank", "concept_id", "concept_name", "similarity"
+    )
+
+
 def _frontier_step(df: DataFrame, label: str) -> DataFrame:
     """Cut the lineage of one round's result: write it once to the shared folder and read it back."""
     return store(df, f"closure-{label}")

@@ -1,7 +1,7 @@
 """Analyses of the loaded rows, and load variants that change one matching rule.
 
 The condition analyses read the four condition modules as one table (no deduplication across
-modules), written once by :func:`condition_table`. The variants rerun one module with another
+modules), which :func:`condition_table` takes from a loaded warehouse or writes once. The variants rerun one module with another
 :class:`~cdmforge.plans.diagnoses.MatchOptions`, so the difference to the standard load is one rule.
 """
 
@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdmforge.operators.lookups import broadcast_if_small
+from cdmforge.operators.terminology import concept_ancestors
 from cdmforge.plans import diagnoses, jobs
 from cdmforge.plans.diagnoses import MatchOptions
 from cdmforge.plans.person import person_rows
 from cdmforge.plans.provider import provider_rows
 from cdmforge.sources.extract import as_extract
+from cdmforge.sources.warehouse import Warehouse
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps an estimate within 5% of the
 # exact count far more often than 95 times in 100.
@@ -22,7 +25,13 @@ APPROX_RSD = 0.01
 
 
 def condition_table(spark: SparkSession, source, label: str = "conditions") -> DataFrame:
-    """Rows of all four condition modules, loaded into one fresh condition table and read back."""
+    """Rows of all four condition modules.
+
+    ``source`` may be a :class:`~cdmforge.sources.warehouse.Warehouse` that a refresh has filled, whose table is
+    read as it is; an extract is loaded into one fresh condition table first.
+    """
+    if isinstance(source, Warehouse):
+        return source.read_target("condition_occurrence").drop("condition_occurrence_id")
     ex = as_extract(spark, source)
     wh = jobs.fresh_warehouse(spark, label)
     jobs.run_provider(ex, wh)
@@ -52,6 +61,25 @@ def approx_patients_per_concept(spark: SparkSession, source, rsd: float = APPROX
     )
 
 
+def persons_by_concept_hierarchy(spark: SparkSession, source) -> DataFrame:
+    """Distinct persons per condition concept with everything below it in the 'Is a' hierarchy.
+
+    ``source`` is an extract. Persons are made distinct per concept before they are repeated for the concept's
+    ancestors, so a frequent condition costs no more than its persons.
+    """
+    ex = as_extract(spark, source)
+    own = condition_table(spark, ex, "persons_by_concept_hierarchy").select("condition_concept_id", "person_id").distinct()
+    above = concept_ancestors(ex["concept_relationship"]).where("descendant_concept_id <> ancestor_concept_id")
+    above = broadcast_if_small(above.select(F.col("descendant_concept_id").alias("condition_concept_id"), "ancestor_concept_id"))
+    counted = own.select(F.col("condition_concept_id").alias("concept_id"), "person_id", F.lit(True).alias("_own")).union(
+        own.join(above, "condition_concept_id").select("ancestor_concept_id", "person_id", F.lit(False))
+    )
+    persons = counted.groupBy("concept_id", "person_id").agg(F.max("_own").alias("_own"))
+    return persons.groupBy("concept_id").agg(
+        F.count("person_id").alias("persons"), F.count(F.when(F.col("_own"), F.col("person_id"))).alias("own_persons")
+    )
+
+
 OCCURRENCE = ("person_id", "visit_occurrence_id", "condition_start_datetime", "condition_source_value")
 
 

@@ -131,13 +131,19 @@ def diagnosis_encounters(ex, encounter_dx: DataFrame | None = None) -> DataFrame
 
     This is the one join of fact-sized tables that every diagnosis module makes. A run of several
     modules (a refresh, the condition analyses) stores it once and passes it to each module's stage,
-    so the diagnosis rows are shuffled against the encounters once rather than once per module.
+    so the diagnosis rows are shuffled against the encounters once rather than once per module. Only rows that
+    some module can use are kept: ambulatory encounters of cohort patients, which are picked before that
+    shuffle, and hospital diagnoses of cohort patients.
     """
+    patients = cohort_lookup(ex).select("pat_id")
     dx = _diagnosis_columns(ex["encounter_dx"] if encounter_dx is None else encounter_dx)
-    enc = ex["encounter"].where(F.col("enc_type_c").isNotNull()).select(
-        F.col("pat_id").alias("enc_pat_id"), *_ENCOUNTER_COLUMNS
-    )
-    return dx.join(enc, "pat_enc_csn_id", "inner")
+    enc = ex["encounter"].select(F.col("pat_id").alias("enc_pat_id"), *_ENCOUNTER_COLUMNS)
+    ambulatory = enc.where(_setting_filter("amb")).join(patients, F.col("enc_pat_id") == F.col("pat_id"), "left_semi")
+    hospital = enc.where(_setting_filter("hsp"))
+    rows = dx.join(ambulatory.union(hospital), "pat_enc_csn_id", "inner")
+    members = patients.distinct().withColumn("_member", F.lit(True))
+    rows = rows.join(members, F.col("dx_pat_id") == F.col("pat_id"), "left")
+    return rows.where(_setting_filter("amb") | F.col("_member")).drop("pat_id", "_member")
 
 
 def stage_rows(
@@ -172,12 +178,13 @@ def stage_rows(
                 members.withColumnRenamed("pat_id", "enc_pat_id"), "enc_pat_id", "inner"
             )
         else:
+            # Hospital diagnoses are restricted on the diagnosis row's patient, likewise before the join.
             enc = enc.select(*enc_cols)
+            dx = dx.join(members.select("pat_id"), F.col("dx_pat_id") == F.col("pat_id"), "left_semi")
         rows = dx.join(enc, "pat_enc_csn_id", "inner")
     if spec.setting == "amb":
         rows = rows.withColumn("pat_id", F.col("enc_pat_id"))
     else:
-        # Hospital diagnoses are restricted on the diagnosis row's patient.
         rows = rows.join(members.withColumnRenamed("pat_id", "dx_pat_id"), "dx_pat_id", "inner").withColumn(
             "pat_id", F.col("dx_pat_id")
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cdmforge.operators.events import adt_segment_pairs as _pairs
 from cdmforge.operators.sequence import SEGMENT_ORDER, global_row_number as _number, number_segments
-from cdmforge.plans.visit_detail import segment_times, segments_with_encounter, with_stay_label
+from cdmforge.plans.visit_detail import segment_times, segments_with_encounter, source_values, with_stay_label
 from cdmforge.sources.extract import as_extract
 
 
@@ -58,3 +58,8 @@ def visit_detail_times(spark: SparkSession, source) -> DataFrame:
     ex = as_extract(spark, source)
     segs = segment_times(segments_with_encounter(ex["adt_event"], ex["encounter"]))
     return segs.select("open_event_id", "start_time", "end_time")
+
+
+def visit_detail_source_values(spark: SparkSession, source) -> DataFrame:
+    """Source labels, names and concepts of each visit detail, for checking the mapped columns against."""
+    return source_values(as_extract(spark, source))

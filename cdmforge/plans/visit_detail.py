@@ -29,8 +29,10 @@ _ENCOUNTER_COLS = (
     "appt_prc_name",
     "hosp_disch_time",
     "adt_pat_class_c",
+    "adt_patient_stat_c",
     "admit_source_c",
     "disch_disp_c",
+    "ed_disposition_c",
     "hospital_area_id",
     "attending_prov_id",
     "visit_occurrence_id",
@@ -75,7 +77,14 @@ def one_entry_per_code(code_map: DataFrame, vocabularies) -> DataFrame:
     )
 
 
-DESCRIPTIVE_VOCABULARIES = (config.SH_SERVICE, config.SH_ADMIT, config.SH_DISCHARGE)
+DESCRIPTIVE_VOCABULARIES = (
+    config.SH_SERVICE,
+    config.SH_ADMIT,
+    config.SH_DISCHARGE,
+    config.SH_VISIT,
+    config.SH_PATIENT_STATUS,
+    config.SH_ED_DISPOSITION,
+)
 
 
 def with_stay_label(df: DataFrame, code_map: DataFrame) -> DataFrame:
@@ -86,15 +95,21 @@ def with_stay_label(df: DataFrame, code_map: DataFrame) -> DataFrame:
     )
 
 
+def numbered_stays(ex) -> DataFrame:
+    """Segments of discharged cohort stays with their encounter's columns, ranked and numbered.
+
+    The events are restricted to the cohort before they are paired, so other patients' events are never shuffled.
+    It is a semi-join, and every decode comes after the numbering, so neither a patient listed twice nor a code
+    listed twice can shift the ids.
+    """
+    events = ex["adt_event"].join(cohort_lookup(ex).select("pat_id"), "pat_id", "left_semi")
+    segs = segments_with_encounter(events, ex["encounter"].where(F.col("hosp_disch_time").isNotNull()))
+    return number_segments(segs)
+
+
 def stage_rows(ex) -> DataFrame:
     """Segments of discharged cohort stays, decoded, labelled, ranked and numbered."""
-    members = cohort_lookup(ex)
-    segs = segments_with_encounter(ex["adt_event"], ex["encounter"]).where(F.col("hosp_disch_time").isNotNull())
-    # Number the segments themselves: the cohort test is a semi-join and every decode comes after the
-    # numbering, so neither a patient listed twice nor a code listed twice can shift the ids.
-    segs = segs.join(members.select("pat_id").distinct(), "pat_id", "left_semi")
-    segs = number_segments(segs)
-    segs = segs.join(members.select("pat_id", "participant_id", "person_id"), "pat_id", "inner")
+    segs = numbered_stays(ex).join(cohort_lookup(ex).select("pat_id", "participant_id", "person_id"), "pat_id", "inner")
     descriptive = one_entry_per_code(ex["code_map"], DESCRIPTIVE_VOCABULARIES)
     segs = with_stay_label(segs, descriptive)
     segs = segs.withColumn(
@@ -106,11 +121,53 @@ def stage_rows(ex) -> DataFrame:
     segs = decode_codes(
         segs,
         code_map=descriptive,
-        pairs=[("admit_source_c", config.SH_ADMIT, "admit_source_name"), ("disch_disp_c", config.SH_DISCHARGE, "discharge_name")],
+        pairs=[
+            ("admit_source_c", config.SH_ADMIT, "admit_source_name"),
+            ("disch_disp_c", config.SH_DISCHARGE, "discharge_name"),
+            ("adt_pat_class_c", config.SH_VISIT, "adt_pat_class_name"),
+            ("adt_patient_stat_c", config.SH_PATIENT_STATUS, "adt_patient_stat_name"),
+            ("ed_disposition_c", config.SH_ED_DISPOSITION, "ed_disposition_name"),
+        ],
     )
     return segs
 
 
+def source_values(ex) -> DataFrame:
+    """What the source says about each visit detail: its label and the names and concepts of its codes.
+
+    One row per visit detail and combination of code-list entries, so a code listed under two names shows both.
+    """
+    rows = numbered_stays(ex).where(F.col("visit_occurrence_id").isNotNull())
+    rows = with_stay_label(rows, ex["code_map"])
+    for code, vocabulary, concept, name in (
+        ("admit_source_c", config.SH_ADMIT, "admitting_source_concept_id", "admit_source_name"),
+        ("disch_disp_c", config.SH_DISCHARGE, "discharge_to_concept_id", "discharge_name"),
+    ):
+        rows = map_local_code(rows, ex["code_map"], code, vocabulary, concept, name)
+    rows = decode_codes(
+        rows,
+        ex["code_map"],
+        [
+            ("adt_pat_class_c", config.SH_VISIT, "adt_pat_class_name"),
+            ("adt_patient_stat_c", config.SH_PATIENT_STATUS, "adt_patient_stat_name"),
+            ("ed_disposition_c", config.SH_ED_DISPOSITION, "ed_disposition_name"),
+        ],
+    )
+    return rows.select(
+        "visit_detail_id",
+        F.col("pat_enc_csn_id").cast("string").alias("visit_source_value"),
+        F.col("label").alias("visit_detail_source_value"),
+        F.lit(0).alias("visit_detail_source_concept_id"),
+        left("admit_source_name", config.SOURCE_VALUE_WIDTH).alias("admitting_source_value"),
+        "admitting_source_concept_id",
+        left("discharge_name", config.SOURCE_VALUE_WIDTH).alias("discharge_to_source_value"),
+        "discharge_to_concept_id",
+        "adt_pat_class_name",
+        "adt_patient_stat_name",
+        "ed_disposition_name",
+    ).distinct()
+
+
 def load_rows(ex, staged: DataFrame, provider: DataFrame) -> DataFrame:
     """Visit-detail rows of staged segments whose encounter has a visit."""
     rows = staged.where(F.col("visit_occurrence_id").isNotNull())

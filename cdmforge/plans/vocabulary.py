@@ -51,6 +51,12 @@ def maps_to_closure(spark: SparkSession, source) -> DataFrame:
     return terminology.maps_to_closure(ex["concept"], ex["concept_relationship"])
 
 
+def suggest_standard_concepts(spark: SparkSession, source) -> DataFrame:
+    """For each diagnosis without a standard concept, the five most similarly named ones, for mapping by hand."""
+    ex = as_extract(spark, source)
+    return terminology.suggest_standard_concepts(ex["diagnosis"], ex["concept"], ex["concept_relationship"])
+
+
 def map_local_code(spark: SparkSession, source) -> DataFrame:
     """Example: patient sex codes through the local gender vocabulary, 0 when unmapped."""
     ex = as_extract(spark, source)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdmforge.schemas import TARGETS
+from cdmforge.session import store
 
 LEDGER = "job string, as_of timestamp_ntz, row_count bigint, extract string"
 
@@ -195,6 +196,35 @@ class Warehouse:
     def read_module(self, table: str, module: str) -> DataFrame:
         return self.read_target(table).where(F.col("etl_module") == module)
 
+    # -- removals ----------------------------------------------------------------------------
+    def remove_rows(self, table: str, keys: DataFrame, column: str) -> tuple[int, int]:
+        """Remove the rows whose ``column`` is among ``keys``; return how many went and how many are left.
+
+        Only partitions that hold such rows are written anew, each put in place when it is complete.
+        """
+        rows = self.read_target(table)
+        part = "etl_module" if "etl_module" in rows.columns else "part"
+        if part == "part":
+            rows = rows.withColumn("part", F.lit("all"))
+        marked = rows.join(keys.withColumn("_gone", F.lit(1)), column, "left")
+        counts = marked.groupBy(part).agg(F.count("_gone").alias("gone"), F.count(F.lit(1)).alias("all")).collect()
+        for count in counts:
+            if count["gone"]:
+                left = self.read_target(table)
+                if part == "etl_module":
+                    left = left.where(F.col(part) == count[part])
+                order = "visit_detail_id" if table == "visit_detail" else None
+                self._replace_partition(left.join(keys, column, "left_anti"), table, part, count[part], order)
+        gone = sum(c["gone"] for c in counts)
+        return gone, sum(c["all"] for c in counts) - gone
+
+    def remove_staged_rows(self, name: str, keys: DataFrame, column: str) -> None:
+        """Remove the rows whose ``column`` is among ``keys`` from a staging table, if there is one."""
+        if self._exists(self.staging_path(name)):
+            # Written aside first, because the table can't be replaced while it is read.
+            kept = store(self.read_staging(name).join(keys, column, "left_anti"), name)
+            self.stage_replace(kept, name)
+
     # -- refresh ledger ----------------------------------------------------------------------
     def ledger_path(self) -> str:
         return f"{self.root}/ledger"
