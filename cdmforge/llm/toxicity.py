@@ -269,3 +269,24 @@ def score(docs: DataFrame, model: ConvolutionModel, id_col: str = "doc_id", text
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, "doc_id long, score double")
+
+
+def without_toxic(docs: DataFrame, model: ConvolutionModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that are not judged toxic, with all their columns.
+
+    Each row is judged by its whole text alone, so rows without an id and repeated rows need no special care.
+    Null and empty texts are judged as texts without words. Nothing is shuffled.
+    """
+    spark = docs.sparkSession
+    small_batches(spark)
+    shared, column = spark.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = shared.value
+        vocabulary = fitted.vocabulary()
+        for batch in batches:
+            for start in range(0, batch.num_rows, 64):
+                part = batch.slice(start, 64)
+                yield part.filter(pa.array(fitted.scores(part.column(column).to_pylist(), vocabulary) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)

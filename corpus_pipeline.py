@@ -15,8 +15,7 @@ from cdmforge.session import store
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier accepts. It is fitted to the folder's labelled documents."""
     model = queries.toxicity_model(spark, docs, sf_dir)
-    rejected = toxicity.score(docs, model).where("score >= 0.5").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -57,6 +57,11 @@ def test_toxicity_odd_rows(repeated_docs, no_docs, toxic_model):
     got = toxicity.score(repeated_docs, toxic_model)
     assert got.count() == repeated_docs.count() and got.where("score IS NULL OR score < 0 OR score > 1").count() == 0
     assert toxicity.score(no_docs, toxic_model).count() == 0
+    insulting = repeated_docs.where("text = 'one'").withColumn("text", F.lit("snarfwit"))
+    kept = toxicity.without_toxic(repeated_docs.union(insulting), toxic_model)
+    clean = repeated_docs.join(got.where("score >= 0.5").select("doc_id"), "doc_id", "left_anti").select(repeated_docs.columns)
+    assert kept.schema == repeated_docs.schema and kept.exceptAll(clean).count() == clean.exceptAll(kept).count() == 0
+    assert toxicity.without_toxic(no_docs, toxic_model).count() == 0
 
 
 def test_one_label_is_enough_to_run():
