@@ -4,7 +4,8 @@ Vectors are scaled to length one, turned by a random rotation and dealt into lis
 query probes its nearest lists. Within a list the rotated vectors are read in blocks of columns: after each block the
 distance so far, scaled up to all dimensions, is an estimate whose error is known, and candidates that it places
 farther off than the k-th best by more than that error are abandoned. What is left is scored exactly. The k-th best
-is bounded from the start by a query's distances to a shared set of reference vectors.
+is bounded from the start by a query's distances to those of a shared set of reference vectors that lie in the lists it
+probes. A query that is left with too few candidates is searched again without a bound.
 """
 
 from __future__ import annotations
@@ -34,11 +35,12 @@ PAIRS = 2_000_000
 
 @dataclass
 class Lists:
-    """The rotation; in rotated space, the centroids of the lists and some of the vectors for reference."""
+    """The rotation; in rotated space, the centroids of the lists and some of the vectors for reference, with their lists."""
 
     rotation: np.ndarray
     centroids: np.ndarray
     references: np.ndarray
+    reference_lists: np.ndarray
 
     def turned(self, vectors: np.ndarray) -> np.ndarray:
         scaled = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -51,18 +53,25 @@ class Lists:
         some = np.argpartition(-near, n - 1, axis=1)[:, :n]
         return np.take_along_axis(some, np.argsort(-np.take_along_axis(near, some, 1), axis=1, kind="stable"), 1)
 
-    def bounds(self, turned: np.ndarray, k: int) -> np.ndarray:
-        """A squared distance within which each row has at least ``k`` vectors, itself included; 4 covers all."""
+    def bounds(self, turned: np.ndarray, probed: np.ndarray, k: int) -> np.ndarray:
+        """A squared distance within which each row has at least ``k`` vectors of its ``probed`` lists, itself included.
+
+        Infinite for rows with fewer than ``k`` reference vectors in these lists.
+        """
         if len(self.references) < k:
-            return np.full(len(turned), 4.0)
-        return np.partition(2 - 2 * turned @ self.references.T, k - 1, axis=1)[:, k - 1]
+            return np.full(len(turned), np.inf)
+        probes = np.zeros((len(turned), len(self.centroids)), bool)
+        np.put_along_axis(probes, probed, True, axis=1)
+        apart = 2 - 2 * turned @ self.references.T
+        apart[~probes[:, self.reference_lists]] = np.inf
+        return np.partition(apart, k - 1, axis=1)[:, k - 1]
 
 
 def fit_lists(sample: np.ndarray, n_lists: int, rounds: int = 10, seed: int = 5) -> Lists:
     """K-means over a sample of vectors."""
     rng = np.random.default_rng(seed)
     rotation, _ = np.linalg.qr(rng.normal(size=(sample.shape[1], sample.shape[1])))
-    lists = Lists(rotation, np.zeros((1, sample.shape[1]), np.float32), np.zeros((0, sample.shape[1]), np.float32))
+    lists = Lists(rotation, np.zeros((1, sample.shape[1]), np.float32), np.zeros((0, sample.shape[1]), np.float32), np.zeros(0, int))
     rows = lists.turned(np.unique(sample, axis=0))
     lists.references = rows[rng.permutation(len(rows))[:REFERENCES]]
     lists.centroids = rows[rng.choice(len(rows), min(n_lists, len(rows)), replace=False)]
@@ -72,6 +81,7 @@ def fit_lists(sample: np.ndarray, n_lists: int, rounds: int = 10, seed: int = 5)
         sums = np.zeros_like(lists.centroids, np.float64)
         np.add.at(sums, own, rows)
         lists.centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], lists.centroids).astype(np.float32)
+    lists.reference_lists = lists.nearest(lists.references, 1)[:, 0]
     return lists
 
 
@@ -144,25 +154,25 @@ def nearest_neighbours(
     shared, n_lists = spark.sparkContext.broadcast(lists), len(lists.centroids)
     probes = min(n_lists, max(min_probes, round(probe_share * n_lists)))
 
-    def place(n: int):
+    def place(n: int, bounded: bool):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if len(batch):
                     turned = shared.value.turned(np.stack(batch["vector"]))
                     near = shared.value.nearest(turned, n)
-                    batch["bound"] = shared.value.bounds(turned, k + 1) if n > 1 else 0.0
+                    batch["bound"] = shared.value.bounds(turned, near, k + 1) if bounded else 0.0
                     yield batch.loc[batch.index.repeat(near.shape[1])].assign(list=near.ravel())
 
         return run
 
     placed_row = "vec_id long, vector array<double>, bound double, list int"
 
-    placed = store(candidates.mapInPandas(place(1), placed_row), "lists")
+    placed = store(candidates.mapInPandas(place(1, bounded=False), placed_row), "lists")
     parts = placed.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     parts = F.broadcast(parts)  # one row per list
     part = F.pmod(F.hash("vec_id"), F.col("parts")).alias("part")
     index = placed.join(parts, "list").select("list", part, "vec_id", "vector")
-    probing = asked_once.select(F.col("asked_id").alias("vec_id"), "vector").mapInPandas(place(probes), placed_row)
+    probing = asked_once.select(F.col("asked_id").alias("vec_id"), "vector").mapInPandas(place(probes, bounded=True), placed_row)
     probing = probing.join(parts, "list").select(
         "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "vec_id", "vector", "bound"
     )
@@ -181,10 +191,20 @@ def nearest_neighbours(
             found.append(pairs.groupby("asked_id").head(k + 1))
         return pd.concat(found)
 
-    near = index.groupBy("list", "part").cogroup(probing.groupBy("list", "part"))
-    found = near.applyInPandas(search, "asked_id long, vec_id long, score double")
     best_first = lambda key: Window.partitionBy(key).orderBy(F.desc("score"), "vec_id")
-    found = found.withColumn("rank", F.row_number().over(best_first("asked_id"))).where(F.col("rank") <= k + 1).drop("rank")
+
+    def nearest(probing: DataFrame) -> DataFrame:
+        near = index.groupBy("list", "part").cogroup(probing.groupBy("list", "part"))
+        found = near.applyInPandas(search, "asked_id long, vec_id long, score double")
+        return store(found.withColumn("rank", F.row_number().over(best_first("asked_id"))).where(F.col("rank") <= k + 1).drop("rank"), "nearest")
+
+    found = nearest(probing)
+    # The scan may have abandoned one of the vectors that a bound rests on.
+    enough = found.groupBy("asked_id").count().where(F.col("count") > k)
+    short = store(asked_once.join(enough, "asked_id", "left_anti").select(F.col("asked_id").alias("vec_id")), "short-queries")
+    if not short.isEmpty():
+        again = nearest(probing.join(short, "vec_id", "left_semi").withColumn("bound", F.lit(float("inf"))))
+        found = found.join(short, F.col("asked_id") == short["vec_id"], "left_anti").unionByName(again)
     named = asked.select(F.col("vec_id").alias("query_id"), "vector").distinct().join(asked_once, "vector").select("query_id", "asked_id")
     answers = named.join(found, "asked_id").where(F.col("vec_id") != F.col("query_id"))
     return answers.withColumn("rank", F.row_number().over(best_first("query_id"))).where(F.col("rank") <= k).select(

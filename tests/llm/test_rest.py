@@ -103,6 +103,17 @@ def test_neighbours_with_all_lists_probed(spark):
     assert neighbours.nearest_neighbours(rows.limit(0), asked.limit(0)).count() == 0
 
 
+def test_every_query_gets_k_neighbours(spark):
+    """With some lists left out, next-best vectors replace the neighbours in them; two vectors find each other."""
+    rng = np.random.default_rng(4)
+    vectors = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(900, 32)))]
+    rows = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(rows, rows.where("vec_id % 5 = 0"), k=5, probe_share=0.5)
+    assert {r["count"] for r in found.groupBy("query_id").count().collect()} == {5} and found.count() == 5 * 180
+    two = rows.where("vec_id < 2")
+    assert {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(two, two).collect()} == {(0, 1), (1, 0)}
+
+
 def test_neighbours_recall(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rows = spark.read.parquet(f"{folder}/embeddings.parquet")
