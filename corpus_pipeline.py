@@ -7,7 +7,7 @@ that ``spark.checkpoint.dir`` names takes the tables between the stages.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdmforge.llm import exact, mixing, queries, simhash, toxicity
+from cdmforge.llm import exact, mixing, queries, simhash, tokens, toxicity
 from cdmforge.llm.text import read
 from cdmforge.session import store
 
@@ -37,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of the token ids and of the decoded bytes of every row."""
-    return queries.encoded_digests(docs)
+    """``doc_id, ids, decoded`` of every row: its token ids and the bytes that they stand for."""
+    ranks = tokens.rank_file()
+    return tokens.decode(tokens.encode(docs, ranks), ranks)
 
 
 STAGES = [
