@@ -7,11 +7,16 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdmforge.session import store
+
 #: The six ASCII white-space characters that separate words.
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 #: One word: a run of anything else.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: A column that numbers the rows of a table, for tables whose ids may be null or repeated.
+ROW_KEY = "__row"
+
 BATCH_ROWS_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -46,3 +51,13 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> None:
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a different number in ``ROW_KEY`` for each row, stored so that every plan reads the same numbers.
+
+    A table that has the column already comes back as it is.
+    """
+    if ROW_KEY in docs.columns:
+        return docs
+    return store(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "numbered-rows")
