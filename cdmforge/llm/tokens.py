@@ -24,6 +24,7 @@ from cdmforge.llm.text import small_batches
 
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPACE = regex.compile(r"\s")
 
 
 def rank_file(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = None) -> bytes:
@@ -44,7 +45,8 @@ def stitch_points(text: str, chunk: int, overlap: int = 64) -> list[int]:
     """Offsets at which a text may be cut without changing its pre-tokens, about ``chunk`` characters apart.
 
     From every position in the ``overlap`` characters before a chunk's edge, pre-tokens are matched on, always
-    for the sequence that is furthest behind, until all sequences have met at or after the edge.
+    for the sequence that is furthest behind, until all sequences have met at or after the edge. White space at the end
+    of a piece would be split differently without the character behind it, so no piece ends with it.
     """
     match, points, edge = regex.compile(SPLIT).match, [0], chunk
     while edge < len(text):
@@ -54,6 +56,8 @@ def stitch_points(text: str, chunk: int, overlap: int = 64) -> list[int]:
             heads.remove(behind)
             heads.add(match(text, behind).end())
         at = heads.pop()
+        while at < len(text) and SPACE.match(text, at - 1):
+            at = match(text, at).end()
         if at < len(text):
             points.append(at)
         edge = at + chunk

@@ -76,6 +76,17 @@ def test_stitch_points_are_pretoken_boundaries():
         assert set(tokens.stitch_points(text, rng.choice([5, 40]), rng.choice([4, 64]))) <= boundaries | {0}
 
 
+def test_pieces_have_the_tokens_of_the_whole_text():
+    """The rank file has a token for two newlines."""
+    plain = tokens.encoding(tokens.rank_file("byte_bpe_50k.tiktoken"))
+    rng = random.Random(7)
+    for _ in range(300):
+        text = "".join(rng.choice(["word", " two", "\n\n", "\n", "\t", "  ", "1", "."]) for _ in range(60))
+        points = tokens.stitch_points(text, 20, 8)
+        pieces = [text[a:b] for a, b in zip(points, [*points[1:], len(text)])]
+        assert [i for p in pieces for i in plain.encode_ordinary(p)] == plain.encode_ordinary(text)
+
+
 def brute_neighbours(vectors: dict[int, list], queries: list[int], k: int) -> dict[int, list]:
     usable = {i: np.array(v, float) for i, v in vectors.items() if v and None not in v and np.isfinite(v).all() and np.any(v)}
     cosine = lambda a, b: float((a * b).sum() / (np.sqrt((a**2).sum()) * np.sqrt((b**2).sum())))
