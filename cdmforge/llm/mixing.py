@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdmforge.llm.text import word_count
+from cdmforge.llm.text import ROW_KEY, numbered, word_count
 from cdmforge.session import store
 
 #: Slices of each source's shuffled queue, and slices of the virtual time. Running totals are taken within
@@ -52,33 +52,37 @@ def mix(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    row_col: str | None = None,
 ) -> DataFrame:
     """How many words the mix takes of every document.
 
     Returns ``doc_id, size, source_size, target`` (of the document's source) ``, times, taken``; a document is
     taken whole, ``times`` times, at most ``repeats``. Documents without words are taken 0 times. A null source is
     a source like others. Repeated rows count and are taken separately, alike. The same rows give the same mix in
-    any order. Other columns are ignored. The sources, like the weights, are a list that the driver holds.
+    any order. ``row_col`` names a column that comes back too; others are ignored. The sources, like the weights, are a list that the driver holds.
     """
     spark = docs.sparkSession
     id_, source = F.col(id_col).cast("long"), F.col(source_col).cast("string")
-    sized = store(docs.select(id_.alias("doc_id"), source.alias("source"), word_count(F.col(text_col)).alias("size")), "sizes")
+    # Documents without an id are shuffled by their texts.
+    ticket = F.when(id_.isNull(), F.xxhash64(F.col(text_col), F.lit(seed))).otherwise(F.xxhash64(id_, F.lit(seed)))
+    row = [row_col] if row_col else []
+    sized = docs.select(id_.alias("doc_id"), source.alias("source"), word_count(F.col(text_col)).alias("size"), ticket.alias("ticket"), *row)
+    sized = store(sized, "sizes")
     sizes = {r.source: r.size for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(sizes, weights, repeats, share)
     table = spark.createDataFrame(
         [(i, s, int(sizes[s]), targets[s]) for i, s in enumerate(targets)],
         "source_no int, source string, source_size long, target double",
     )
-    ticket = F.xxhash64("doc_id", F.lit(seed))
     queued = (
         sized.join(F.broadcast(table), sized["source"].eqNullSafe(table["source"]))
-        .select("doc_id", "size", "source_no", "source_size", "target", ticket.alias("ticket"))
+        .select("doc_id", "size", "source_no", "source_size", "target", "ticket", *row)
         .withColumn("slice", F.shiftrightunsigned("ticket", 52))
     )
     slices = queued.groupBy("source_no", "slice").agg(F.sum("size").alias("words"))
     ahead = Window.partitionBy("source_no").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select("source_no", "slice", F.coalesce(F.sum("words").over(ahead), F.lit(0)).alias("ahead"))
-    within = Window.partitionBy("source_no", "slice").orderBy("ticket", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source_no", "slice").orderBy("ticket", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("ahead") + F.sum("size").over(within) - F.col("size") / 2
     served = store(queued.join(slices, ["source_no", "slice"]).withColumn("middle", middle), "queue")
 
@@ -93,7 +97,7 @@ def mix(
     ]
     times = F.when((F.col("size") > 0) & (F.col("target") > 0), sum(before[1:], before[0])).otherwise(0)
     return served.withColumn("times", times).select(
-        "doc_id", "size", "source_size", "target", "times", (F.col("size") * F.col("times")).alias("taken")
+        "doc_id", "size", "source_size", "target", "times", (F.col("size") * F.col("times")).alias("taken"), *row
     )
 
 
@@ -120,8 +124,12 @@ def _budget_cut(copies: DataFrame, budget: int):
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each row of ``docs`` as many times as the mix takes it, with the columns of ``docs``."""
-    id_col = options.get("id_col", "doc_id")
-    taken = mix(docs, **options).where("times > 0").groupBy(F.col("doc_id").alias("__id")).agg(F.max("times").alias("__times"))
-    repeated = docs.join(taken, docs[id_col].cast("long") == taken["__id"])
-    return repeated.withColumn("__pass", F.explode(F.sequence(F.lit(1), "__times"))).select(*[docs[c] for c in docs.columns])
+    """The mix itself: each row of ``docs`` as many times as the mix takes it, with the columns of ``docs``.
+
+    Rows without an id and rows that share one are taken like others. Row numbers (``ROW_KEY``) are left out, as they
+    would repeat.
+    """
+    rows = numbered(docs)
+    taken = mix(rows, row_col=ROW_KEY, **options).where("times > 0").select(ROW_KEY, F.col("times").alias("__times"))
+    repeated = rows.join(taken, ROW_KEY).withColumn("__pass", F.explode(F.sequence(F.lit(1), "__times")))
+    return repeated.select(*[rows[c] for c in docs.columns if c != ROW_KEY])

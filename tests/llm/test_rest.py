@@ -51,6 +51,16 @@ def test_mix_odd_rows(repeated_docs, no_docs):
     assert mixing.mixed_documents(repeated_docs).columns == repeated_docs.columns
 
 
+def test_mix_takes_documents_without_an_id(spark):
+    """Half of the rows have no id, and some ids have several texts."""
+    rows = [(None if i % 2 else i // 6, "w " * (i % 23) + str(i), "abc"[i % 3]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    times = mixing.mix(docs).groupBy("doc_id").sum("times").collect()
+    taken = mixing.mixed_documents(docs).groupBy("doc_id").count().collect()
+    assert {r[0]: r[1] for r in taken} == {r[0]: r[1] for r in times if r[1]}
+    assert any(r[0] is None and r[1] > 100 for r in taken)
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return tokens.rank_file()
