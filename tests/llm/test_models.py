@@ -124,3 +124,12 @@ def test_urls(spark):
     judged = urls.judge(spark.createDataFrame(list(enumerate(unseen)), "page_id long, url string"), model).orderBy("page_id")
     assert [r.verdict for r in judged.collect()] == ["block", "block", "allow", "allow"]
     assert urls.judge(rows.limit(0), model).count() == 0
+
+
+def test_toxicity_learns_from_1500_texts_a_label(spark, tmp_path, monkeypatch):
+    """The texts are made up for the test."""
+    docs = spark.range(4000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(queries.toxicity, "fit", lambda sample: sample)
+    sample = queries.toxicity_model(spark, docs, str(tmp_path))
+    assert [sum(label == wanted for _, label in sample) for wanted in (0, 1)] == [1500, 1500]
