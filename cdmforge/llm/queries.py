@@ -1,7 +1,7 @@
 """The operators applied to the tables of a corpus folder.
 
 Each function takes a session and a folder with the tables ``documents``, ``labels``, ``pages`` and ``embeddings``
-and returns one row per row of its table, with digests in place of texts.
+and returns one row per row of its table, with digests in place of texts. ``tokenizer_dir`` defaults to TOKENIZER_DIR.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdmforge.llm import exact, language, lines, mixing, neighbours, samples, simhash, tokens, toxicity, urls
+from cdmforge.llm import alignment, exact, language, lines, mixing, neighbours, samples, secrets, simhash, tokens, toxicity, urls
 from cdmforge.llm.text import crc_remainder, read
 
 #: Texts of each label that a classifier is fitted to.
@@ -97,3 +97,24 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth: ``query_id, rank, vec_id, score``."""
     vectors = read(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer's tokens correspond in every document, with a digest of the groups."""
+    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizer_dir, "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    found = alignment.align(read(spark, folder, "documents"), alignment.ranks_of_json(os.path.join(tokenizer_dir, "byte_bpe_50k.json")), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of those of a known form, and the places of all."""
+    docs = read(spark, folder, "documents")
+    found = secrets.find_secrets(docs, secrets.shared_identifiers(docs))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("spans", lambda s: s["kind"] != secrets.NOVEL)
+    counts = [of_kind(kind).alias(f"n_{kind}") for kind, *_ in secrets.FORMS]
+    return found.select("doc_id", *counts, F.sha2(written(known), 256).alias("base_sha256"), written("spans").alias("spans"))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +64,9 @@ def numbered(docs: DataFrame) -> DataFrame:
     if ROW_KEY in docs.columns:
         return docs
     return store(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    """Rows sorted by their first ``keys`` columns in groups of equal keys, each row read only when it is asked for."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    return groupby(rows, lambda row: row[:keys])

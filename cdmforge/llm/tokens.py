@@ -25,6 +25,8 @@ from cdmforge.llm.text import small_batches
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = regex.compile(r"\s")
+#: White space too long for the split pattern, which the tokenizer library matches by recursion.
+LONG_SPACE = regex.compile(r"\p{White_Space}{20000,}")
 
 
 def rank_file(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = None) -> bytes:
@@ -41,6 +43,22 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+def encode_text(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text, the same as the library's ``encode_ordinary`` gives, also for very long white space.
+
+    The pattern takes a run of white space as one pre-token, but for the last character if more text follows.
+    """
+    if len(text) < 20_000:
+        return encoder.encode_ordinary(text)
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoder.encode_ordinary(text[at : run.start()])
+        ids += encoder._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoder.encode_ordinary(text[at:])
+
+
 def stitch_points(text: str, chunk: int, overlap: int = 64) -> list[int]:
     """Offsets at which a text may be cut without changing its pre-tokens, about ``chunk`` characters apart.
 
@@ -90,12 +108,12 @@ def encode(
                 )
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_one = encoding(shared.value).encode_ordinary
+        encoder = encoding(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 64):
                 part = batch.slice(start, 64)
                 # Arrays of four-byte ids: lists of Python numbers would take nine times the memory.
-                found = [np.array(encode_one(value.as_py()), np.int32) for value in part.column(part.num_columns - 1)]
+                found = [np.array(encode_text(encoder, value.as_py()), np.int32) for value in part.column(part.num_columns - 1)]
                 yield pa.record_batch(
                     [*part.columns[:-1], pa.array(found, pa.list_(pa.int32()))], [*part.schema.names[:-1], "ids"]
                 )
