@@ -8,18 +8,17 @@ have no file.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def expected_sql(name: str) -> str:
-    """The DuckDB SQL stating the rows of query ``name``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The DuckDB SQL stating the rows of query ``name``; ``{{other}}`` in it stands for another query's SQL."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"{{(\w+)}}", lambda other: "\n" + expected_sql(other[1]), text)
 
 
 def all_expected_sql() -> dict[str, str]:
     """Every query name that has a ``.sql`` file, with its SQL."""
-    return {
-        p.name[: -len(".sql")]: p.read_text()
-        for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql")
-    }
+    names = [p.name.removesuffix(".sql") for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
+    return {name: expected_sql(name) for name in names}

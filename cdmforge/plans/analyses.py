@@ -16,6 +16,7 @@ from cdmforge.plans import diagnoses, jobs
 from cdmforge.plans.diagnoses import MatchOptions
 from cdmforge.plans.person import person_rows
 from cdmforge.plans.provider import provider_rows
+from cdmforge.plans.visits import condition_eras
 from cdmforge.sources.extract import as_extract
 from cdmforge.sources.warehouse import Warehouse
 
@@ -137,3 +138,8 @@ def match_vocabulary_codes(spark: SparkSession, source) -> DataFrame:
     return _variant(
         spark, source, diagnoses.CONDITION_ICD_AMB, MatchOptions(match_vocabulary=True), "match_vocabulary_codes"
     )
+
+
+def condition_era(spark: SparkSession, source) -> DataFrame:
+    """Condition eras over all four condition modules."""
+    return condition_eras(condition_table(spark, source, "condition_era"))

@@ -11,8 +11,6 @@ from cdmforge.operators.lookups import broadcast_if_small
 from cdmforge.operators.terminology import code_key, diagnosis_codes, snomed_entries, standard_concept_map
 from cdmforge.plans import diagnoses, jobs
 from cdmforge.plans.visit_detail import VISIT_DETAIL_RESULT
-from cdmforge.plans.visits import visit_rows
-from cdmforge.session import store
 from cdmforge.sources.extract import as_extract
 
 #: Tables that point to a visit, with the column of their start date.
@@ -58,6 +56,8 @@ def visit_link_audit(spark: SparkSession, source) -> DataFrame:
     ex = as_extract(spark, source)
     wh = jobs.fresh_warehouse(spark, "visit_link_audit")
     jobs.run_provider(ex, wh)
+    jobs.run_person(ex, wh)
+    visits = jobs.run_visit_occurrence(ex, wh)
     jobs.run_visit_detail(ex, wh)
     for spec in diagnoses.MODULES.values():
         jobs.run_diagnosis_module(ex, wh, spec, share_join=True)
@@ -70,7 +70,7 @@ def visit_link_audit(spark: SparkSession, source) -> DataFrame:
             F.lit(table).alias("table_name"), "etl_module", "person_id", "visit_occurrence_id", F.to_date(start).alias("start_date")
         )
         facts = rows if facts is None else facts.union(rows)
-    return visit_links(facts, store(visit_rows(ex), "visits"))
+    return visit_links(facts, visits)
 
 
 def _loadable(ex) -> DataFrame:

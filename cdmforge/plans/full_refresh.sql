@@ -1,661 +1,20 @@
 -- Rows per target table and module after a full refresh: each job's rows, written once.
-SELECT 'provider' AS table_name, CAST(NULL AS VARCHAR) AS etl_module, count(*) AS row_count FROM (
-WITH cl AS (
-    SELECT source_vocabulary_id AS v, TRY_CAST(trim(source_code) AS BIGINT) AS code, source_name, target_concept_id
-    FROM code_map WHERE regexp_full_match(trim(source_code), '[0-9]+')
-)
-SELECT TRY_CAST(trim(s.prov_id) AS BIGINT) AS provider_id,
-       s.prov_name AS provider_name,
-       s.npi,
-       s.dea_number AS dea,
-       coalesce(sp.target_concept_id, 0) AS specialty_concept_id,
-       s.login_department_id AS care_site_id,
-       year(s.birth_date) AS year_of_birth,
-       g.target_concept_id AS gender_concept_id,
-       s.prov_id AS provider_source_value,
-       left(sp.source_name, 50) AS specialty_source_value,
-       0 AS specialty_source_concept_id,
-       CASE WHEN length(CAST(s.sex_c AS VARCHAR)) >= 2 THEN '*' ELSE CAST(s.sex_c AS VARCHAR) END
-           || ':' || g.source_name AS gender_source_value,
-       0 AS gender_source_concept_id
-FROM staff s
-JOIN cl g ON g.v = 'SH_gender' AND g.code = s.sex_c AND g.target_concept_id IS NOT NULL
-LEFT JOIN cl sp ON sp.v = 'SH_specialty' AND sp.code = s.specialty_c AND sp.target_concept_id IS NOT NULL
-WHERE s.active_status_c = 1
-  AND regexp_full_match(trim(s.prov_id), '[0-9]+')
-  AND s.npi IS NOT NULL
-  AND s.login_department_id IS NOT NULL
-)
+SELECT 'provider' AS table_name, CAST(NULL AS VARCHAR) AS etl_module, count(*) AS row_count FROM ({{load_provider}})
 UNION ALL
-SELECT 'person' AS table_name, CAST(NULL AS VARCHAR) AS etl_module, count(*) AS row_count FROM (
-WITH coh AS (
-    SELECT DISTINCT participant_id, pat_id, TRY_CAST(rtrim(substr(participant_id, 2)) AS BIGINT) AS person_id
-    FROM cohort
-),
-cl AS (
-    SELECT source_vocabulary_id AS v, TRY_CAST(trim(source_code) AS BIGINT) AS code, source_name, target_concept_id
-    FROM code_map WHERE regexp_full_match(trim(source_code), '[0-9]+')
-),
-prov AS (
-    SELECT DISTINCT s.prov_id, TRY_CAST(trim(s.prov_id) AS BIGINT) AS provider_id
-    FROM staff s
-    JOIN cl g ON g.v = 'SH_gender' AND g.code = s.sex_c AND g.target_concept_id IS NOT NULL
-    WHERE s.active_status_c = 1 AND regexp_full_match(trim(s.prov_id), '[0-9]+')
-      AND s.npi IS NOT NULL AND s.login_department_id IS NOT NULL
-),
-pt AS (SELECT p.*, unnest(p.race_c) AS race FROM patient p)
-SELECT DISTINCT
-    coh.person_id,
-    coalesce(g.target_concept_id, 0) AS gender_concept_id,
-    year(pt.birth_date) AS year_of_birth,
-    month(pt.birth_date) AS month_of_birth,
-    day(pt.birth_date) AS day_of_birth,
-    pt.birth_date AS birth_datetime,
-    coalesce(r.target_concept_id, 0) AS race_concept_id,
-    coalesce(e.target_concept_id, 0) AS ethnicity_concept_id,
-    left(coalesce(pt.add_line_1, '') || coalesce(pt.add_line_2, '') || coalesce(pt.city, '')
-         || coalesce(left(pt.state_abbr, 2), '') || coalesce(pt.zip, '') || coalesce(pt.county_c, ''), 50)
-        AS location_source_value,
-    pv.provider_id,
-    pt.cur_prim_loc_id AS care_site_id,
-    coh.participant_id AS person_source_value,
-    CASE WHEN length(CAST(pt.sex_c AS VARCHAR)) >= 2 THEN '*' ELSE CAST(pt.sex_c AS VARCHAR) END
-        || ':' || g.source_name AS gender_source_value,
-    0 AS gender_source_concept_id,
-    CASE WHEN length(CAST(pt.race AS VARCHAR)) >= 2 THEN '*' ELSE CAST(pt.race AS VARCHAR) END
-        || ':' || r.source_name AS race_source_value,
-    0 AS race_source_concept_id,
-    CASE WHEN length(CAST(pt.ethnic_group_c AS VARCHAR)) >= 2 THEN '*' ELSE CAST(pt.ethnic_group_c AS VARCHAR) END
-        || ':' || e.source_name AS ethnicity_source_value,
-    0 AS ethnicity_source_concept_id
-FROM coh
-JOIN pt ON pt.pat_id = coh.pat_id
-JOIN cl g ON g.v = 'SH_gender' AND g.code = pt.sex_c
-JOIN cl r ON r.v = 'SH_race' AND r.code = pt.race
-JOIN cl e ON e.v = 'SH_ethnicity' AND e.code = pt.ethnic_group_c
-LEFT JOIN prov pv ON pv.prov_id = pt.cur_pcp_prov_id
-)
+SELECT 'person', NULL, count(*) FROM ({{load_person}})
 UNION ALL
-SELECT 'visit_detail' AS table_name, 'load_visit_detail' AS etl_module, count(*) AS row_count FROM (
-WITH coh AS (
-    SELECT DISTINCT participant_id, pat_id, TRY_CAST(rtrim(substr(participant_id, 2)) AS BIGINT) AS person_id
-    FROM cohort
-),
-cl AS (
-    SELECT source_vocabulary_id AS v, TRY_CAST(trim(source_code) AS BIGINT) AS code, source_name, target_concept_id
-    FROM code_map WHERE regexp_full_match(trim(source_code), '[0-9]+')
-),
-prov AS (
-    SELECT DISTINCT s.prov_id, TRY_CAST(trim(s.prov_id) AS BIGINT) AS provider_id
-    FROM staff s
-    JOIN cl g ON g.v = 'SH_gender' AND g.code = s.sex_c AND g.target_concept_id IS NOT NULL
-    WHERE s.active_status_c = 1 AND regexp_full_match(trim(s.prov_id), '[0-9]+')
-      AND s.npi IS NOT NULL AND s.login_department_id IS NOT NULL
-),
-ev AS (SELECT DISTINCT * FROM adt_event),
-seg AS (
-    SELECT o.event_id AS open_event_id, o.pat_id, o.pat_enc_csn_id, o.seq_num_in_enc,
-           o.effective_time AS open_time, c.effective_time AS close_time, o.pat_lvl_of_care_c
-    FROM ev o
-    JOIN ev c ON c.pat_id = o.pat_id AND c.pat_enc_csn_id = o.pat_enc_csn_id AND c.event_id = o.next_out_event_id
-    WHERE o.event_type_c NOT IN (4, 5, 6) AND o.seq_num_in_enc IS NOT NULL AND c.event_type_c IN (2, 4)
-),
-stay AS (
-    SELECT s.*, e.visit_occurrence_id, e.checkin_time, e.appt_time, e.contact_date, e.hosp_disch_time,
-           e.adt_pat_class_c, e.attending_prov_id, e.hospital_area_id
-    FROM seg s
-    JOIN encounter e ON e.pat_enc_csn_id = s.pat_enc_csn_id
-    WHERE e.hosp_disch_time IS NOT NULL AND s.pat_id IN (SELECT pat_id FROM cohort)
-),
-num AS (
-    SELECT *,
-           row_number() OVER (ORDER BY pat_enc_csn_id, seq_num_in_enc NULLS FIRST, open_time NULLS FIRST,
-                              open_event_id) AS vid,
-           rank() OVER (PARTITION BY pat_enc_csn_id ORDER BY seq_num_in_enc NULLS FIRST, open_time NULLS FIRST) AS rnk,
-           coalesce(open_time, checkin_time, appt_time, contact_date) AS start_time
-    FROM stay
-)
-SELECT DISTINCT
-    n.vid AS visit_detail_id,
-    coh.person_id,
-    coalesce(cm.target_concept_id, 0) AS visit_detail_concept_id,
-    n.start_time AS visit_detail_start_datetime,
-    CASE WHEN n.close_time >= n.start_time THEN n.close_time
-         WHEN n.hosp_disch_time >= n.start_time THEN n.hosp_disch_time END AS visit_detail_end_datetime,
-    44818518 AS visit_detail_type_concept_id,
-    p.provider_id,
-    n.hospital_area_id AS care_site_id,
-    CASE WHEN n.rnk <> 1 THEN n.vid - 1 END AS preceding_visit_detail_id,
-    n.vid - n.rnk + 1 AS visit_detail_parent_id,
-    n.visit_occurrence_id
-FROM num n
-JOIN coh ON coh.pat_id = n.pat_id
-LEFT JOIN cl cm ON cm.v = 'SH_visit'
-               AND cm.code = CASE WHEN n.pat_lvl_of_care_c = 6 THEN 9999 ELSE n.adt_pat_class_c END
-LEFT JOIN prov p ON p.prov_id = n.attending_prov_id
-WHERE n.visit_occurrence_id IS NOT NULL
-)
+SELECT 'visit_detail', 'load_visit_detail', count(*) FROM ({{load_visit_detail}})
 UNION ALL
-SELECT 'condition_occurrence' AS table_name, 'load_condition_icd_amb' AS etl_module, count(*) AS row_count FROM (
-WITH coh AS (
-    SELECT DISTINCT participant_id, pat_id, TRY_CAST(rtrim(substr(participant_id, 2)) AS BIGINT) AS person_id
-    FROM cohort
-),
-cl AS (
-    SELECT source_vocabulary_id AS v, TRY_CAST(trim(source_code) AS BIGINT) AS code, source_name, target_concept_id
-    FROM code_map WHERE regexp_full_match(trim(source_code), '[0-9]+')
-),
-prov AS (
-    SELECT DISTINCT s.prov_id, TRY_CAST(trim(s.prov_id) AS BIGINT) AS provider_id
-    FROM staff s
-    JOIN cl g ON g.v = 'SH_gender' AND g.code = s.sex_c AND g.target_concept_id IS NOT NULL
-    WHERE s.active_status_c = 1 AND regexp_full_match(trim(s.prov_id), '[0-9]+')
-      AND s.npi IS NOT NULL AND s.login_department_id IS NOT NULL
-),
-xa AS (
-    SELECT dx_id, dx_name,
-           unnest(CASE WHEN coalesce(len(icd10_codes), 0) = 0 THEN [NULL::VARCHAR] ELSE icd10_codes END) AS icd10_code,
-           icd9_codes
-    FROM diagnosis
-),
-xw AS (
-    SELECT DISTINCT dx_id, dx_name, icd10_code,
-           unnest(CASE WHEN coalesce(len(icd9_codes), 0) = 0 THEN [NULL::VARCHAR] ELSE icd9_codes END) AS icd9_code
-    FROM xa
-),
-isrc AS (
-    SELECT concept_id, concept_code, replace(concept_name, '"', '') AS concept_name FROM concept
-    WHERE vocabulary_id IN ('ICD9CM', 'ICD10CM') AND domain_id = 'Condition'
-      AND coalesce(trim(invalid_reason), '') = ''
-),
-std AS (
-    SELECT DISTINCT r.concept_id_1 AS source_concept_id, r.concept_id_2 AS standard_concept_id
-    FROM concept_relationship r JOIN concept c ON c.concept_id = r.concept_id_2
-    WHERE r.relationship_id = 'Maps to' AND c.standard_concept = 'S'
-      AND coalesce(trim(c.invalid_reason), '') = '' AND c.domain_id = 'Condition'
-),
-rws AS (
-    SELECT coh.person_id, e.contact_date AS d, ed.primary_dx_yn, e.visit_prov_id AS prov_src, e.visit_occurrence_id,
-           CASE WHEN e.contact_date >= TIMESTAMP '2015-10-01' THEN xw.icd10_code WHEN e.contact_date < TIMESTAMP '2015-10-01' THEN xw.icd9_code END AS code
-    FROM encounter_dx ed
-    JOIN encounter e ON e.pat_enc_csn_id = ed.pat_enc_csn_id
-    JOIN coh ON coh.pat_id = ed.pat_id
-    JOIN xw ON xw.dx_id = ed.dx_id
-    WHERE e.enc_type_c IS NOT NULL AND e.enc_type_c <> 3 AND e.visit_occurrence_id IS NOT NULL
-)
-SELECT DISTINCT
-    r.person_id,
-    std.standard_concept_id AS condition_concept_id,
-    CAST(r.d AS DATE) AS condition_start_date,
-    r.d AS condition_start_datetime,
-    CAST(r.d AS DATE) AS condition_end_date,
-    r.d AS condition_end_datetime,
-    CASE WHEN r.primary_dx_yn = 'Y' THEN 44786627 ELSE 44786629 END AS condition_type_concept_id,
-    CAST(NULL AS VARCHAR) AS stop_reason,
-    p.provider_id,
-    r.visit_occurrence_id,
-    left(s.concept_code || ':' || s.concept_name, 50) AS condition_source_value,
-    s.concept_id AS condition_source_concept_id,
-    'Final diagnosis' AS condition_status_source_value,
-    4230359 AS condition_status_concept_id,
-    'load_condition_icd_amb' AS etl_module
-FROM rws r
-JOIN isrc s ON s.concept_code = rtrim(r.code)
-JOIN std ON std.source_concept_id = s.concept_id
-LEFT JOIN prov p ON p.prov_id = r.prov_src
-WHERE r.d IS NOT NULL
-)
+SELECT 'condition_occurrence', 'load_condition_icd_amb', count(*) FROM ({{load_condition_icd_amb}})
 UNION ALL
-SELECT 'condition_occurrence' AS table_name, 'load_condition_icd_hsp' AS etl_module, count(*) AS row_count FROM (
-WITH coh AS (
-    SELECT DISTINCT participant_id, pat_id, TRY_CAST(rtrim(substr(participant_id, 2)) AS BIGINT) AS person_id
-    FROM cohort
-),
-cl AS (
-    SELECT source_vocabulary_id AS v, TRY_CAST(trim(source_code) AS BIGINT) AS code, source_name, target_concept_id
-    FROM code_map WHERE regexp_full_match(trim(source_code), '[0-9]+')
-),
-prov AS (
-    SELECT DISTINCT s.prov_id, TRY_CAST(trim(s.prov_id) AS BIGINT) AS provider_id
-    FROM staff s
-    JOIN cl g ON g.v = 'SH_gender' AND g.code = s.sex_c AND g.target_concept_id IS NOT NULL
-    WHERE s.active_status_c = 1 AND regexp_full_match(trim(s.prov_id), '[0-9]+')
-      AND s.npi IS NOT NULL AND s.login_department_id IS NOT NULL
-),
-xa AS (
-    SELECT dx_id, dx_name,
-           unnest(CASE WHEN coalesce(len(icd10_codes), 0) = 0 THEN [NULL::VARCHAR] ELSE icd10_codes END) AS icd10_code,
-           icd9_codes
-    FROM diagnosis
-),
-xw AS (
-    SELECT DISTINCT dx_id, dx_name, icd10_code,
-           unnest(CASE WHEN coalesce(len(icd9_codes), 0) = 0 THEN [NULL::VARCHAR] ELSE icd9_codes END) AS icd9_code
-    FROM xa
-),
-isrc AS (
-    SELECT concept_id, concept_code, replace(concept_name, '"', '') AS concept_name FROM concept
-    WHERE vocabulary_id IN ('ICD9CM', 'ICD10CM') AND domain_id = 'Condition'
-      AND coalesce(trim(invalid_reason), '') = ''
-),
-std AS (
-    SELECT DISTINCT r.concept_id_1 AS source_concept_id, r.concept_id_2 AS standard_concept_id
-    FROM concept_relationship r JOIN concept c ON c.concept_id = r.concept_id_2
-    WHERE r.relationship_id = 'Maps to' AND c.standard_concept = 'S'
-      AND coalesce(trim(c.invalid_reason), '') = '' AND c.domain_id = 'Condition'
-),
-rws AS (
-    SELECT coh.person_id, ed.contact_date AS d, ed.primary_dx_yn, a.prov_id AS prov_src, e.visit_occurrence_id,
-           e.hosp_disch_time, e.disch_disp_c,
-           CASE WHEN ed.contact_date >= TIMESTAMP '2015-10-01' THEN xw.icd10_code WHEN ed.contact_date < TIMESTAMP '2015-10-01' THEN xw.icd9_code END AS code
-    FROM encounter_dx ed
-    JOIN encounter e ON e.pat_enc_csn_id = ed.pat_enc_csn_id
-    JOIN coh ON coh.pat_id = ed.pat_id
-    LEFT JOIN attending a ON a.pat_enc_csn_id = e.pat_enc_csn_id AND a.attend_from_date <= e.hosp_disch_time
-                          AND e.hosp_disch_time <= coalesce(a.attend_to_date, TIMESTAMP '2021-01-01')
-    LEFT JOIN xw ON xw.dx_id = ed.dx_id
-    WHERE e.enc_type_c = 3 AND e.visit_occurrence_id IS NOT NULL
-)
-SELECT DISTINCT
-    r.person_id,
-    std.standard_concept_id AS condition_concept_id,
-    CAST(r.d AS DATE) AS condition_start_date,
-    r.d AS condition_start_datetime,
-    CAST(r.hosp_disch_time AS DATE) AS condition_end_date,
-    r.hosp_disch_time AS condition_end_datetime,
-    CASE WHEN r.primary_dx_yn = 'Y' THEN 44786627 ELSE 44786629 END AS condition_type_concept_id,
-    CASE WHEN r.disch_disp_c = 20 THEN 'Expired' ELSE 'Discharged' END AS stop_reason,
-    p.provider_id,
-    r.visit_occurrence_id,
-    left(s.concept_code || ':' || s.concept_name, 50) AS condition_source_value,
-    s.concept_id AS condition_source_concept_id,
-    'Final diagnosis' AS condition_status_source_value,
-    4230359 AS condition_status_concept_id,
-    'load_condition_icd_hsp' AS etl_module
-FROM rws r
-JOIN isrc s ON s.concept_code = rtrim(r.code)
-JOIN std ON std.source_concept_id = s.concept_id
-LEFT JOIN prov p ON p.prov_id = r.prov_src
-WHERE r.d IS NOT NULL
-)
+SELECT 'condition_occurrence', 'load_condition_icd_hsp', count(*) FROM ({{load_condition_icd_hsp}})
 UNION ALL
-SELECT 'condition_occurrence' AS table_name, 'load_condition_snomed_amb' AS etl_module, count(*) AS row_count FROM (
-WITH coh AS (
-    SELECT DISTINCT participant_id, pat_id, TRY_CAST(rtrim(substr(participant_id, 2)) AS BIGINT) AS person_id
-    FROM cohort
-),
-cl AS (
-    SELECT source_vocabulary_id AS v, TRY_CAST(trim(source_code) AS BIGINT) AS code, source_name, target_concept_id
-    FROM code_map WHERE regexp_full_match(trim(source_code), '[0-9]+')
-),
-prov AS (
-    SELECT DISTINCT s.prov_id, TRY_CAST(trim(s.prov_id) AS BIGINT) AS provider_id
-    FROM staff s
-    JOIN cl g ON g.v = 'SH_gender' AND g.code = s.sex_c AND g.target_concept_id IS NOT NULL
-    WHERE s.active_status_c = 1 AND regexp_full_match(trim(s.prov_id), '[0-9]+')
-      AND s.npi IS NOT NULL AND s.login_department_id IS NOT NULL
-),
-xa AS (
-    SELECT dx_id, dx_name,
-           unnest(CASE WHEN coalesce(len(icd10_codes), 0) = 0 THEN [NULL::VARCHAR] ELSE icd10_codes END) AS icd10_code,
-           icd9_codes
-    FROM diagnosis
-),
-xw AS (
-    SELECT DISTINCT dx_id, dx_name, icd10_code,
-           unnest(CASE WHEN coalesce(len(icd9_codes), 0) = 0 THEN [NULL::VARCHAR] ELSE icd9_codes END) AS icd9_code
-    FROM xa
-),
-isrc AS (
-    SELECT concept_id, concept_code, replace(concept_name, '"', '') AS concept_name FROM concept
-    WHERE vocabulary_id IN ('ICD9CM', 'ICD10CM') AND domain_id = 'Condition'
-      AND coalesce(trim(invalid_reason), '') = ''
-),
-std AS (
-    SELECT DISTINCT r.concept_id_1 AS source_concept_id, r.concept_id_2 AS standard_concept_id
-    FROM concept_relationship r JOIN concept c ON c.concept_id = r.concept_id_2
-    WHERE r.relationship_id = 'Maps to' AND c.standard_concept = 'S'
-      AND coalesce(trim(c.invalid_reason), '') = '' AND c.domain_id = 'Condition'
-),
-me AS (SELECT dx_id, unnest(snomed_maps) AS m FROM diagnosis),
-sx AS (
-    SELECT DISTINCT xw.dx_id, xw.icd10_code, xw.icd9_code, replace(me.m.snomed_code, 'SNOMED#', '') AS snomed_code
-    FROM xw JOIN me ON me.dx_id = xw.dx_id
-    WHERE me.m.entity_ini = 'EDG' AND me.m.entity_item = 0.10
-),
-ssrc AS (
-    SELECT concept_id, concept_code FROM concept
-    WHERE vocabulary_id = 'SNOMED' AND domain_id = 'Condition' AND coalesce(trim(invalid_reason), '') = ''
-),
-rws AS (
-    SELECT coh.person_id, e.contact_date AS d, ed.primary_dx_yn, e.visit_prov_id AS prov_src, e.visit_occurrence_id,
-           sx.icd10_code, sx.icd9_code, sx.snomed_code
-    FROM encounter_dx ed
-    JOIN encounter e ON e.pat_enc_csn_id = ed.pat_enc_csn_id
-    JOIN coh ON coh.pat_id = ed.pat_id
-    JOIN sx ON sx.dx_id = ed.dx_id
-    WHERE e.enc_type_c IS NOT NULL AND e.enc_type_c <> 3 AND e.visit_occurrence_id IS NOT NULL
-)
-SELECT DISTINCT
-    r.person_id,
-    sstd.standard_concept_id AS condition_concept_id,
-    CAST(r.d AS DATE) AS condition_start_date,
-    r.d AS condition_start_datetime,
-    CAST(r.d AS DATE) AS condition_end_date,
-    r.d AS condition_end_datetime,
-    CASE WHEN r.primary_dx_yn = 'Y' THEN 44786627 ELSE 44786629 END AS condition_type_concept_id,
-    CAST(NULL AS VARCHAR) AS stop_reason,
-    p.provider_id,
-    r.visit_occurrence_id,
-    CASE WHEN r.d >= TIMESTAMP '2015-10-01' THEN left(s10.concept_code || ':' || s10.concept_name, 50) ELSE left(s9.concept_code || ':' || s9.concept_name, 50) END AS condition_source_value,
-    s10.concept_id AS condition_source_concept_id,
-    'Final diagnosis' AS condition_status_source_value,
-    4230359 AS condition_status_concept_id,
-    'load_condition_snomed_amb' AS etl_module
-FROM rws r
-JOIN ssrc ss ON ss.concept_code = rtrim(r.snomed_code)
-JOIN std sstd ON sstd.source_concept_id = ss.concept_id
-JOIN isrc s9 ON s9.concept_code = rtrim(r.icd9_code)
-JOIN std std9 ON std9.source_concept_id = s9.concept_id
-JOIN isrc s10 ON s10.concept_code = rtrim(r.icd10_code)
-JOIN std std10 ON std10.source_concept_id = s10.concept_id
-LEFT JOIN prov p ON p.prov_id = r.prov_src
-)
+SELECT 'condition_occurrence', 'load_condition_snomed_amb', count(*) FROM ({{load_condition_snomed_amb}})
 UNION ALL
-SELECT 'condition_occurrence' AS table_name, 'load_condition_snomed_hsp' AS etl_module, count(*) AS row_count FROM (
-WITH coh AS (
-    SELECT DISTINCT participant_id, pat_id, TRY_CAST(rtrim(substr(participant_id, 2)) AS BIGINT) AS person_id
-    FROM cohort
-),
-cl AS (
-    SELECT source_vocabulary_id AS v, TRY_CAST(trim(source_code) AS BIGINT) AS code, source_name, target_concept_id
-    FROM code_map WHERE regexp_full_match(trim(source_code), '[0-9]+')
-),
-prov AS (
-    SELECT DISTINCT s.prov_id, TRY_CAST(trim(s.prov_id) AS BIGINT) AS provider_id
-    FROM staff s
-    JOIN cl g ON g.v = 'SH_gender' AND g.code = s.sex_c AND g.target_concept_id IS NOT NULL
-    WHERE s.active_status_c = 1 AND regexp_full_match(trim(s.prov_id), '[0-9]+')
-      AND s.npi IS NOT NULL AND s.login_department_id IS NOT NULL
-),
-xa AS (
-    SELECT dx_id, dx_name,
-           unnest(CASE WHEN coalesce(len(icd10_codes), 0) = 0 THEN [NULL::VARCHAR] ELSE icd10_codes END) AS icd10_code,
-           icd9_codes
-    FROM diagnosis
-),
-xw AS (
-    SELECT DISTINCT dx_id, dx_name, icd10_code,
-           unnest(CASE WHEN coalesce(len(icd9_codes), 0) = 0 THEN [NULL::VARCHAR] ELSE icd9_codes END) AS icd9_code
-    FROM xa
-),
-isrc AS (
-    SELECT concept_id, concept_code, replace(concept_name, '"', '') AS concept_name FROM concept
-    WHERE vocabulary_id IN ('ICD9CM', 'ICD10CM') AND domain_id = 'Condition'
-      AND coalesce(trim(invalid_reason), '') = ''
-),
-std AS (
-    SELECT DISTINCT r.concept_id_1 AS source_concept_id, r.concept_id_2 AS standard_concept_id
-    FROM concept_relationship r JOIN concept c ON c.concept_id = r.concept_id_2
-    WHERE r.relationship_id = 'Maps to' AND c.standard_concept = 'S'
-      AND coalesce(trim(c.invalid_reason), '') = '' AND c.domain_id = 'Condition'
-),
-me AS (SELECT dx_id, unnest(snomed_maps) AS m FROM diagnosis),
-sx AS (
-    SELECT DISTINCT xw.dx_id, xw.icd10_code, xw.icd9_code, replace(me.m.snomed_code, 'SNOMED#', '') AS snomed_code
-    FROM xw JOIN me ON me.dx_id = xw.dx_id
-    WHERE me.m.entity_ini = 'EDG' AND me.m.entity_item = 0.10
-),
-ssrc AS (
-    SELECT concept_id, concept_code FROM concept
-    WHERE vocabulary_id = 'SNOMED' AND domain_id = 'Condition' AND coalesce(trim(invalid_reason), '') = ''
-),
-rws AS (
-    SELECT coh.person_id, ed.contact_date AS d, ed.primary_dx_yn, a.prov_id AS prov_src, e.visit_occurrence_id,
-           e.hosp_disch_time, e.disch_disp_c,
-           sx.icd10_code, sx.icd9_code, sx.snomed_code
-    FROM encounter_dx ed
-    JOIN encounter e ON e.pat_enc_csn_id = ed.pat_enc_csn_id
-    JOIN coh ON coh.pat_id = ed.pat_id
-    LEFT JOIN attending a ON a.pat_enc_csn_id = e.pat_enc_csn_id AND a.attend_from_date <= e.hosp_disch_time
-                          AND e.hosp_disch_time <= coalesce(a.attend_to_date, TIMESTAMP '2021-01-01')
-    JOIN sx ON sx.dx_id = ed.dx_id
-    WHERE e.enc_type_c = 3 AND e.visit_occurrence_id IS NOT NULL
-)
-SELECT DISTINCT
-    r.person_id,
-    sstd.standard_concept_id AS condition_concept_id,
-    CAST(r.d AS DATE) AS condition_start_date,
-    r.d AS condition_start_datetime,
-    CAST(r.hosp_disch_time AS DATE) AS condition_end_date,
-    r.hosp_disch_time AS condition_end_datetime,
-    CASE WHEN r.primary_dx_yn = 'Y' THEN 44786627 ELSE 44786629 END AS condition_type_concept_id,
-    CASE WHEN r.disch_disp_c = 20 THEN 'Expired' ELSE 'Discharged' END AS stop_reason,
-    p.provider_id,
-    r.visit_occurrence_id,
-    CASE WHEN r.d >= TIMESTAMP '2015-10-01' THEN left(s10.concept_code || ':' || s10.concept_name, 50) ELSE left(s9.concept_code || ':' || s9.concept_name, 50) END AS condition_source_value,
-    s10.concept_id AS condition_source_concept_id,
-    'Final diagnosis' AS condition_status_source_value,
-    4230359 AS condition_status_concept_id,
-    'load_condition_snomed_hsp' AS etl_module
-FROM rws r
-JOIN ssrc ss ON ss.concept_code = rtrim(r.snomed_code)
-JOIN std sstd ON sstd.source_concept_id = ss.concept_id
-JOIN isrc s9 ON s9.concept_code = rtrim(r.icd9_code)
-JOIN std std9 ON std9.source_concept_id = s9.concept_id
-JOIN isrc s10 ON s10.concept_code = rtrim(r.icd10_code)
-JOIN std std10 ON std10.source_concept_id = s10.concept_id
-LEFT JOIN prov p ON p.prov_id = r.prov_src
-)
+SELECT 'condition_occurrence', 'load_condition_snomed_hsp', count(*) FROM ({{load_condition_snomed_hsp}})
 UNION ALL
-SELECT 'observation' AS table_name, 'load_observation_amb' AS etl_module, count(*) AS row_count FROM (
-WITH coh AS (
-    SELECT DISTINCT participant_id, pat_id, TRY_CAST(rtrim(substr(participant_id, 2)) AS BIGINT) AS person_id
-    FROM cohort
-),
-cl AS (
-    SELECT source_vocabulary_id AS v, TRY_CAST(trim(source_code) AS BIGINT) AS code, source_name, target_concept_id
-    FROM code_map WHERE regexp_full_match(trim(source_code), '[0-9]+')
-),
-prov AS (
-    SELECT DISTINCT s.prov_id, TRY_CAST(trim(s.prov_id) AS BIGINT) AS provider_id
-    FROM staff s
-    JOIN cl g ON g.v = 'SH_gender' AND g.code = s.sex_c AND g.target_concept_id IS NOT NULL
-    WHERE s.active_status_c = 1 AND regexp_full_match(trim(s.prov_id), '[0-9]+')
-      AND s.npi IS NOT NULL AND s.login_department_id IS NOT NULL
-),
-xa AS (
-    SELECT dx_id, dx_name,
-           unnest(CASE WHEN coalesce(len(icd10_codes), 0) = 0 THEN [NULL::VARCHAR] ELSE icd10_codes END) AS icd10_code,
-           icd9_codes
-    FROM diagnosis
-),
-xw AS (
-    SELECT DISTINCT dx_id, dx_name, icd10_code,
-           unnest(CASE WHEN coalesce(len(icd9_codes), 0) = 0 THEN [NULL::VARCHAR] ELSE icd9_codes END) AS icd9_code
-    FROM xa
-),
-isrc AS (
-    SELECT concept_id, concept_code, concept_name AS concept_name FROM concept
-    WHERE vocabulary_id IN ('ICD9CM', 'ICD10CM') AND domain_id = 'Observation'
-      AND coalesce(trim(invalid_reason), '') = ''
-),
-std AS (
-    SELECT DISTINCT r.concept_id_1 AS source_concept_id, r.concept_id_2 AS standard_concept_id
-    FROM concept_relationship r JOIN concept c ON c.concept_id = r.concept_id_2
-    WHERE r.relationship_id = 'Maps to' AND c.standard_concept = 'S'
-      AND coalesce(trim(c.invalid_reason), '') = '' AND c.domain_id = 'Observation'
-),
-me AS (SELECT dx_id, unnest(snomed_maps) AS m FROM diagnosis),
-sx AS (
-    SELECT DISTINCT xw.dx_id, xw.icd10_code, xw.icd9_code, replace(me.m.snomed_code, 'SNOMED#', '') AS snomed_code
-    FROM xw JOIN me ON me.dx_id = xw.dx_id
-    WHERE me.m.entity_ini = 'EDG' AND me.m.entity_item = 0.10
-),
-ssrc AS (
-    SELECT concept_id, concept_code FROM concept
-    WHERE vocabulary_id = 'SNOMED' AND domain_id = 'Observation' AND coalesce(trim(invalid_reason), '') = ''
-),
-rws AS (
-    SELECT coh.person_id, ed.contact_date AS d, ed.primary_dx_yn, e.visit_prov_id AS prov_src, e.visit_occurrence_id,
-           sx.icd10_code, sx.icd9_code, sx.snomed_code
-    FROM encounter_dx ed
-    JOIN encounter e ON e.pat_enc_csn_id = ed.pat_enc_csn_id
-    JOIN coh ON coh.pat_id = ed.pat_id
-    JOIN sx ON sx.dx_id = ed.dx_id
-    WHERE e.enc_type_c IS NOT NULL AND e.enc_type_c <> 3 AND e.visit_occurrence_id IS NOT NULL
-)
-SELECT DISTINCT
-    r.person_id,
-    sstd.standard_concept_id AS observation_concept_id,
-    CAST(r.d AS DATE) AS observation_date,
-    r.d AS observation_datetime,
-    38000282 AS observation_type_concept_id,
-    CAST(NULL AS DOUBLE) AS value_as_number,
-    CASE WHEN r.d >= TIMESTAMP '2015-10-01' THEN s10.concept_code ELSE s9.concept_code END AS value_as_string,
-    CASE WHEN r.d >= TIMESTAMP '2015-10-01' THEN std10.standard_concept_id ELSE std9.standard_concept_id END AS value_as_concept_id,
-    0 AS qualifier_concept_id,
-    0 AS unit_concept_id,
-    p.provider_id,
-    r.visit_occurrence_id,
-    CASE WHEN r.d >= TIMESTAMP '2015-10-01' THEN left(s10.concept_code || ':' || s10.concept_name, 50) ELSE left(s9.concept_code || ':' || s9.concept_name, 50) END AS observation_source_value,
-    s10.concept_id AS observation_source_concept_id,
-    CAST(NULL AS VARCHAR) AS unit_source_value,
-    CAST(NULL AS VARCHAR) AS qualifier_source_value,
-    'load_observation_amb' AS etl_module
-FROM rws r
-JOIN ssrc ss ON ss.concept_code = rtrim(r.snomed_code)
-JOIN std sstd ON sstd.source_concept_id = ss.concept_id
-JOIN isrc s9 ON s9.concept_code = rtrim(r.icd9_code)
-JOIN std std9 ON std9.source_concept_id = s9.concept_id
-JOIN isrc s10 ON s10.concept_code = rtrim(r.icd10_code)
-JOIN std std10 ON std10.source_concept_id = s10.concept_id
-LEFT JOIN prov p ON p.prov_id = r.prov_src
-)
+SELECT 'observation', 'load_observation_amb', count(*) FROM ({{load_observation_amb}})
 UNION ALL
-SELECT 'observation' AS table_name, 'load_observation_hsp' AS etl_module, count(*) AS row_count FROM (
-WITH coh AS (
-    SELECT DISTINCT participant_id, pat_id, TRY_CAST(rtrim(substr(participant_id, 2)) AS BIGINT) AS person_id
-    FROM cohort
-),
-cl AS (
-    SELECT source_vocabulary_id AS v, TRY_CAST(trim(source_code) AS BIGINT) AS code, source_name, target_concept_id
-    FROM code_map WHERE regexp_full_match(trim(source_code), '[0-9]+')
-),
-prov AS (
-    SELECT DISTINCT s.prov_id, TRY_CAST(trim(s.prov_id) AS BIGINT) AS provider_id
-    FROM staff s
-    JOIN cl g ON g.v = 'SH_gender' AND g.code = s.sex_c AND g.target_concept_id IS NOT NULL
-    WHERE s.active_status_c = 1 AND regexp_full_match(trim(s.prov_id), '[0-9]+')
-      AND s.npi IS NOT NULL AND s.login_department_id IS NOT NULL
-),
-xa AS (
-    SELECT dx_id, dx_name,
-           unnest(CASE WHEN coalesce(len(icd10_codes), 0) = 0 THEN [NULL::VARCHAR] ELSE icd10_codes END) AS icd10_code,
-           icd9_codes
-    FROM diagnosis
-),
-xw AS (
-    SELECT DISTINCT dx_id, dx_name, icd10_code,
-           unnest(CASE WHEN coalesce(len(icd9_codes), 0) = 0 THEN [NULL::VARCHAR] ELSE icd9_codes END) AS icd9_code
-    FROM xa
-),
-isrc AS (
-    SELECT concept_id, concept_code, concept_name AS concept_name FROM concept
-    WHERE vocabulary_id IN ('ICD9CM', 'ICD10CM') AND domain_id = 'Observation'
-      AND coalesce(trim(invalid_reason), '') = ''
-),
-std AS (
-    SELECT DISTINCT r.concept_id_1 AS source_concept_id, r.concept_id_2 AS standard_concept_id
-    FROM concept_relationship r JOIN concept c ON c.concept_id = r.concept_id_2
-    WHERE r.relationship_id = 'Maps to' AND c.standard_concept = 'S'
-      AND coalesce(trim(c.invalid_reason), '') = '' AND c.domain_id = 'Observation'
-),
-me AS (SELECT dx_id, unnest(snomed_maps) AS m FROM diagnosis),
-sx AS (
-    SELECT DISTINCT xw.dx_id, xw.icd10_code, xw.icd9_code, replace(me.m.snomed_code, 'SNOMED#', '') AS snomed_code
-    FROM xw JOIN me ON me.dx_id = xw.dx_id
-    WHERE me.m.entity_ini = 'EDG' AND me.m.entity_item = 0.10
-),
-ssrc AS (
-    SELECT concept_id, concept_code FROM concept
-    WHERE vocabulary_id = 'SNOMED' AND domain_id = 'Observation' AND coalesce(trim(invalid_reason), '') = ''
-),
-rws AS (
-    SELECT coh.person_id, ed.contact_date AS d, ed.primary_dx_yn, e.bill_attend_prov_id AS prov_src, e.visit_occurrence_id,
-           e.hosp_disch_time, e.disch_disp_c,
-           sx.icd10_code, sx.icd9_code, sx.snomed_code
-    FROM encounter_dx ed
-    JOIN encounter e ON e.pat_enc_csn_id = ed.pat_enc_csn_id
-    JOIN coh ON coh.pat_id = ed.pat_id
-    JOIN sx ON sx.dx_id = ed.dx_id
-    WHERE e.enc_type_c = 3 AND e.visit_occurrence_id IS NOT NULL
-)
-SELECT DISTINCT
-    r.person_id,
-    sstd.standard_concept_id AS observation_concept_id,
-    CAST(r.d AS DATE) AS observation_date,
-    r.d AS observation_datetime,
-    38000282 AS observation_type_concept_id,
-    CAST(NULL AS DOUBLE) AS value_as_number,
-    CASE WHEN r.d >= TIMESTAMP '2015-10-01' THEN s10.concept_code ELSE s9.concept_code END AS value_as_string,
-    CASE WHEN r.d >= TIMESTAMP '2015-10-01' THEN std10.standard_concept_id ELSE std9.standard_concept_id END AS value_as_concept_id,
-    0 AS qualifier_concept_id,
-    0 AS unit_concept_id,
-    p.provider_id,
-    r.visit_occurrence_id,
-    CASE WHEN r.d >= TIMESTAMP '2015-10-01' THEN left(s10.concept_code || ':' || s10.concept_name, 50) ELSE left(s9.concept_code || ':' || s9.concept_name, 50) END AS observation_source_value,
-    s10.concept_id AS observation_source_concept_id,
-    CAST(NULL AS VARCHAR) AS unit_source_value,
-    CAST(NULL AS VARCHAR) AS qualifier_source_value,
-    'load_observation_hsp' AS etl_module
-FROM rws r
-JOIN ssrc ss ON ss.concept_code = rtrim(r.snomed_code)
-JOIN std sstd ON sstd.source_concept_id = ss.concept_id
-JOIN isrc s9 ON s9.concept_code = rtrim(r.icd9_code)
-JOIN std std9 ON std9.source_concept_id = s9.concept_id
-JOIN isrc s10 ON s10.concept_code = rtrim(r.icd10_code)
-JOIN std std10 ON std10.source_concept_id = s10.concept_id
-LEFT JOIN prov p ON p.prov_id = r.prov_src
-)
+SELECT 'observation', 'load_observation_hsp', count(*) FROM ({{load_observation_hsp}})
 UNION ALL
-SELECT 'specimen' AS table_name, 'load_specimen' AS etl_module, count(*) AS row_count FROM (
-WITH coh AS (
-    SELECT DISTINCT participant_id, pat_id, TRY_CAST(rtrim(substr(participant_id, 2)) AS BIGINT) AS person_id
-    FROM cohort
-),
-cl AS (
-    SELECT source_vocabulary_id AS v, TRY_CAST(trim(source_code) AS BIGINT) AS code, source_name, target_concept_id
-    FROM code_map WHERE regexp_full_match(trim(source_code), '[0-9]+')
-),
-pt AS (SELECT p.*, unnest(p.race_c) AS race FROM patient p),
-kept AS (
-    SELECT DISTINCT coh.pat_id, coh.person_id
-    FROM coh
-    JOIN pt ON pt.pat_id = coh.pat_id
-    JOIN cl g ON g.v = 'SH_gender' AND g.code = pt.sex_c
-    JOIN cl r ON r.v = 'SH_race' AND r.code = pt.race
-    JOIN cl e ON e.v = 'SH_ethnicity' AND e.code = pt.ethnic_group_c
-)
-SELECT DISTINCT
-    k.person_id,
-    coalesce(sp.target_concept_id, 0) AS specimen_concept_id,
-    32817 AS specimen_type_concept_id,
-    CAST(coalesce(ls.spec_dtm_collected, ls.spec_dtm_received) AS DATE) AS specimen_date,
-    coalesce(ls.spec_dtm_collected, ls.spec_dtm_received) AS specimen_datetime,
-    ls.specimen_size AS quantity,
-    0 AS unit_concept_id,
-    coalesce(site.target_concept_id, 0) AS anatomic_site_concept_id,
-    0 AS disease_status_concept_id,
-    CAST(ls.specimen_type_c AS VARCHAR) AS specimen_source_id,
-    sp.source_name AS specimen_source_value,
-    CAST(NULL AS VARCHAR) AS unit_source_value,
-    site.source_name AS anatomic_site_source_value,
-    CAST(NULL AS VARCHAR) AS disease_status_source_value,
-    'load_specimen' AS etl_module
-FROM lab_specimen ls
-JOIN kept k ON k.pat_id = ls.spec_ept_pat_id
-JOIN cl site ON site.v = 'SH_anatomic_site' AND site.code = ls.spec_source_c
-LEFT JOIN cl sp ON sp.v = 'SH_specimen' AND sp.code = ls.specimen_type_c
-WHERE coalesce(ls.spec_dtm_collected, ls.spec_dtm_received) IS NOT NULL
-)
+SELECT 'specimen', 'load_specimen', count(*) FROM ({{load_specimen}})

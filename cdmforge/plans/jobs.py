@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdmforge import config
-from cdmforge.plans import diagnoses, specimen, visit_detail
+from cdmforge.plans import diagnoses, places, specimen, visit_detail, visits
 from cdmforge.plans.diagnoses import DiagnosisModule, MatchOptions
 from cdmforge.plans.person import load_person_rows
 from cdmforge.plans.provider import provider_rows
@@ -81,12 +81,30 @@ def run_diagnosis_module(
     return wh.replace_module(rows, spec.table, spec.module)
 
 
+def _person(ex, wh: Warehouse) -> DataFrame:
+    """The person table as written by this run, or as the person load would write it."""
+    return wh.read_target("person") if wh._exists(wh.target_path("person")) else load_person_rows(ex)
+
+
+def run_location(ex, wh: Warehouse) -> DataFrame:
+    rows = places.location_rows(ex["patient"], ex["cohort"])
+    return wh.replace_table(wh.with_permanent_ids(rows, "location_source_value", "location_id"), "location")
+
+
+def run_care_site(ex, wh: Warehouse) -> DataFrame:
+    return wh.replace_table(places.care_site_rows(ex), "care_site")
+
+
+def run_visit_occurrence(ex, wh: Warehouse) -> DataFrame:
+    return wh.replace_table(visits.visit_rows(ex, _person(ex, wh), _provider(ex, wh)), "visit_occurrence")
+
+
+def run_observation_period(ex, wh: Warehouse) -> DataFrame:
+    return wh.replace_table(visits.observation_periods(wh.read_target("visit_occurrence")), "observation_period")
+
+
 def run_specimen(ex, wh: Warehouse) -> DataFrame:
-    if wh._exists(wh.target_path("person")):
-        person = wh.read_target("person")
-    else:
-        person = load_person_rows(ex)
-    staged = wh.stage_replace(specimen.stage_rows(ex, person), "stage_specimen")
+    staged = wh.stage_replace(specimen.stage_rows(ex, _person(ex, wh)), "stage_specimen")
     return wh.replace_module(specimen.load_rows(staged), "specimen", config.MODULE_SPECIMEN)
 
 
@@ -195,6 +213,35 @@ def load_person(spark: SparkSession, source) -> DataFrame:
     return run_person(ex, wh)
 
 
+def load_location(spark: SparkSession, source) -> DataFrame:
+    """One location per address key of the cohort's patients."""
+    return run_location(as_extract(spark, source), fresh_warehouse(spark, "load_location"))
+
+
+def load_care_site(spark: SparkSession, source) -> DataFrame:
+    """Every facility that a department, a patient or a hospital stay names."""
+    return run_care_site(as_extract(spark, source), fresh_warehouse(spark, "load_care_site"))
+
+
+def load_visit_occurrence(spark: SparkSession, source) -> DataFrame:
+    """The visits of the persons loaded in the same run."""
+    ex = as_extract(spark, source)
+    wh = fresh_warehouse(spark, "load_visit_occurrence")
+    run_provider(ex, wh)
+    run_person(ex, wh)
+    return run_visit_occurrence(ex, wh)
+
+
+def load_observation_period(spark: SparkSession, source) -> DataFrame:
+    """The span of each person's dated visits, from the visits loaded in the same run."""
+    ex = as_extract(spark, source)
+    wh = fresh_warehouse(spark, "load_observation_period")
+    run_provider(ex, wh)
+    run_person(ex, wh)
+    run_visit_occurrence(ex, wh)
+    return run_observation_period(ex, wh)
+
+
 def load_visit_detail(spark: SparkSession, source) -> DataFrame:
     """Visit-detail rows, written in id order; the result shows the columns that carry the stay."""
     ex = as_extract(spark, source)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from cdmforge import config
 from cdmforge.operators.lookups import broadcast_if_small
 from cdmforge.plans import diagnoses, jobs
-from cdmforge.schemas import TARGETS
+from cdmforge.schemas import EXTRACT
 from cdmforge.sources.extract import Extract, as_extract
 from cdmforge.sources.warehouse import Warehouse, conform_to_target
 
@@ -34,6 +34,12 @@ REFRESH_ORDER: tuple[tuple[str, str, str | None], ...] = (
     ("load_specimen", "specimen", config.MODULE_SPECIMEN),
 )
 
+#: A complete refresh also loads these: places before everything that points to them, visits between persons and facts.
+PLACES = (("load_location", "location", None), ("load_care_site", "care_site", None))
+VISITS = (("load_visit_occurrence", "visit_occurrence", None), ("load_observation_period", "observation_period", None))
+COMPLETE_ORDER = (*PLACES, *REFRESH_ORDER[:2], *VISITS, *REFRESH_ORDER[2:])
+
+REPORTED_TABLES = tuple(dict.fromkeys(table for _, table, _ in REFRESH_ORDER))
 FACT_TABLES = ("visit_detail", "condition_occurrence", "observation", "specimen")
 
 
@@ -41,17 +47,22 @@ class RefreshStopped(RuntimeError):
     """A refresh was told to stop after a given number of jobs."""
 
 
+RUNNERS = {
+    "load_location": jobs.run_location,
+    "load_care_site": jobs.run_care_site,
+    "load_provider": jobs.run_provider,
+    "load_person": jobs.run_person,
+    "load_visit_occurrence": jobs.run_visit_occurrence,
+    "load_observation_period": jobs.run_observation_period,
+    "load_visit_detail": jobs.run_visit_detail,
+    "load_specimen": jobs.run_specimen,
+}
+
+
 def _runner(job: str, as_of: _dt.datetime) -> Callable[[Extract, Warehouse], DataFrame]:
-    if job == "load_provider":
-        return jobs.run_provider
-    if job == "load_person":
-        return jobs.run_person
-    if job == "load_visit_detail":
-        return jobs.run_visit_detail
-    if job == "load_specimen":
-        return jobs.run_specimen
-    spec = diagnoses.MODULES[job]
-    return lambda ex, wh: jobs.run_diagnosis_module(ex, wh, spec, as_of, share_join=True)
+    if job in diagnoses.MODULES:
+        return lambda ex, wh: jobs.run_diagnosis_module(ex, wh, diagnoses.MODULES[job], as_of, share_join=True)
+    return RUNNERS[job]
 
 
 def run_refresh(
@@ -60,22 +71,24 @@ def run_refresh(
     as_of: _dt.datetime = config.DEFAULT_AS_OF,
     resume: bool = False,
     stop_after: int | None = None,
+    complete: bool = False,
 ) -> list[str]:
     """Run every job in order; return the names of the jobs that ran (skipped ones left out).
 
-    Without ``resume`` the ledger is cleared and every target emptied first. With ``resume`` the jobs
+    A ``complete`` refresh also loads places and visits, which need the department and facility tables. Without ``resume`` the ledger is cleared and every target emptied first. With ``resume`` the jobs
     already recorded for the same ``as_of`` and extract are skipped. The extract's schema is checked first, so
     a missing table or column stops the refresh before any target changes. ``stop_after`` raises :class:`RefreshStopped`
     once that many jobs have run, which is how a stop part way through is reproduced.
     """
-    ex.check()
+    ex.check(EXTRACT if complete else None)
+    order = COMPLETE_ORDER if complete else REFRESH_ORDER
     done = wh.completed_jobs() if resume else {}
     if not resume:
         wh.clear_ledger()
-        for table in TARGETS:
+        for table in dict.fromkeys(table for _, table, _ in order):
             wh.empty_table(table)
     ran = []
-    for job, table, _module in REFRESH_ORDER:
+    for job, _table, _module in order:
         if done.get(job) == (as_of, ex.root):
             continue
         written = _runner(job, as_of)(ex, wh)
@@ -86,7 +99,7 @@ def run_refresh(
     return ran
 
 
-def row_counts(wh: Warehouse, tables: Sequence[str] = tuple(TARGETS)) -> DataFrame:
+def row_counts(wh: Warehouse, tables: Sequence[str] = REPORTED_TABLES) -> DataFrame:
     """Rows per target table and etl_module (NULL module for provider and person)."""
     parts = []
     for table in tables:

@@ -98,18 +98,19 @@ def with_stay_label(df: DataFrame, code_map: DataFrame) -> DataFrame:
 def numbered_stays(ex) -> DataFrame:
     """Segments of discharged cohort stays with their encounter's columns, ranked and numbered.
 
-    The events are restricted to the cohort before they are paired, so other patients' events are never shuffled.
-    It is a semi-join, and every decode comes after the numbering, so neither a patient listed twice nor a code
-    listed twice can shift the ids.
+    Whose stay it is goes by the encounter; the events' own patient only pairs them. Stays are restricted to the cohort
+    by a semi-join, and every decode comes after the numbering, so neither a patient listed twice nor a code listed
+    twice can shift the ids.
     """
-    events = ex["adt_event"].join(cohort_lookup(ex).select("pat_id"), "pat_id", "left_semi")
-    segs = segments_with_encounter(events, ex["encounter"].where(F.col("hosp_disch_time").isNotNull()))
-    return number_segments(segs)
+    stays = ex["encounter"].where(F.col("hosp_disch_time").isNotNull())
+    stays = stays.join(cohort_lookup(ex).select("pat_id"), "pat_id", "left_semi")
+    return number_segments(segments_with_encounter(ex["adt_event"], stays))
 
 
 def stage_rows(ex) -> DataFrame:
     """Segments of discharged cohort stays, decoded, labelled, ranked and numbered."""
-    segs = numbered_stays(ex).join(cohort_lookup(ex).select("pat_id", "participant_id", "person_id"), "pat_id", "inner")
+    members = cohort_lookup(ex).select(F.col("pat_id").alias("enc_pat_id"), "participant_id", "person_id")
+    segs = numbered_stays(ex).join(members, "enc_pat_id", "inner")
     descriptive = one_entry_per_code(ex["code_map"], DESCRIPTIVE_VOCABULARIES)
     segs = with_stay_label(segs, descriptive)
     segs = segs.withColumn(

@@ -10,6 +10,7 @@ from cdmforge.plans import jobs
 from cdmforge.plans.common import cohort_members
 from cdmforge.plans.diagnoses import MODULES
 from cdmforge.plans.refresh import FACT_TABLES, run_refresh
+from cdmforge.session import store
 from cdmforge.sources.extract import as_extract
 from cdmforge.sources.warehouse import Warehouse
 
@@ -19,13 +20,20 @@ STAGED = ("stage_visit_detail", *(m.stage_name for m in MODULES.values()), "stag
 def withdraw(wh: Warehouse, person_ids: DataFrame) -> DataFrame:
     """Remove all rows of the given persons; return ``table_name, rows_removed, rows_left`` of each table.
 
-    Facts go before persons and staged rows last, so a run that is stopped leaves no fact without its person, and
-    running it again finishes the work. All other rows keep their ids and links. Only modules that hold rows of
-    these persons are rewritten. Ids that are in no table change nothing; repeated and null ones neither.
+    Facts go first, then visits, then persons and staged rows, so a run that is stopped leaves no fact without its
+    person, and running it again finishes the work. Locations where no remaining person lives go too. All other rows
+    keep their ids and links. Only modules that hold rows of these persons are rewritten. The result covers the fact
+    tables and persons; visits, observation periods and locations are cleared where they exist. Ids that are in no table change nothing; repeated and null ones neither.
     """
     ids = person_ids.select(F.col(person_ids.columns[0]).cast("long").alias("person_id")).where("person_id IS NOT NULL")
     ids = broadcast_if_small(ids.distinct())
-    removed = [(table, *wh.remove_rows(table, ids, "person_id")) for table in (*FACT_TABLES, "person")]
+    removed = [(table, *wh.remove_rows(table, ids, "person_id")) for table in FACT_TABLES]
+    for table in ("observation_period", "visit_occurrence"):
+        wh.remove_rows(table, ids, "person_id")
+    removed.append(("person", *wh.remove_rows("person", ids, "person_id")))
+    homes = wh.read_target("location").select("location_source_value")
+    left = store(homes.join(wh.read_target("person"), "location_source_value", "left_anti"), "left-homes")
+    wh.remove_rows("location", left, "location_source_value")
     for name in STAGED:
         wh.remove_staged_rows(name, ids, "person_id")
     return wh.spark.createDataFrame(removed, "table_name string, rows_removed long, rows_left long")

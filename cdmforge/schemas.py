@@ -273,6 +273,35 @@ SPECIMEN = _struct(
     ("etl_module", _S),
 )
 
+LOCATION = _struct(
+    ("location_id", _L),
+    ("address_1", _S),
+    ("address_2", _S),
+    ("city", _S),
+    ("state", _S),
+    ("zip", _S),
+    ("county", _S),
+    ("location_source_value", _S),
+)
+
+CARE_SITE = _struct(("care_site_id", _L), ("care_site_name", _S), ("care_site_source_value", _S))
+
+VISIT_OCCURRENCE = _struct(
+    ("visit_occurrence_id", _L),
+    ("person_id", _L),
+    ("visit_concept_id", _I),
+    ("visit_start_date", _D),
+    ("visit_start_datetime", _TS),
+    ("visit_end_date", _D),
+    ("visit_end_datetime", _TS),
+    ("visit_type_concept_id", _I),
+    ("provider_id", _L),
+    ("care_site_id", _L),
+    ("visit_source_value", _S),
+)
+
+OBSERVATION_PERIOD = _struct(("person_id", _L), ("observation_period_start_date", _D), ("observation_period_end_date", _D))
+
 # Tables that only the care-site load reads; an extract for the other loads may lack them.
 SITE_TABLES = ("facility", "department")
 
@@ -284,4 +313,8 @@ TARGETS: dict[str, tuple[T.StructType, str | None]] = {
     "condition_occurrence": (CONDITION_OCCURRENCE, "condition_occurrence_id"),
     "observation": (OBSERVATION, "observation_id"),
     "specimen": (SPECIMEN, "specimen_id"),
+    "location": (LOCATION, None),
+    "care_site": (CARE_SITE, None),
+    "visit_occurrence": (VISIT_OCCURRENCE, None),
+    "observation_period": (OBSERVATION_PERIOD, None),
 }

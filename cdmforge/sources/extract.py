@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,10 +84,8 @@ class Extract:
                 got = have.get(field.name.lower())
                 if got is None:
                     raise ExtractSchemaError(f"table {name}: column {field.name} is missing")
-                if got.dataType == field.dataType:
-                    cols.append(F.col(got.name).alias(field.name))
-                elif _converts(got.dataType, field.dataType):
-                    cols.append(F.col(got.name).cast(field.dataType).alias(field.name))
+                if _converts(got.dataType, field.dataType):
+                    cols.append(_converted(F.col(got.name), got.dataType, field.dataType).alias(field.name))
                 else:
                     raise ExtractSchemaError(
                         f"table {name}: column {field.name} has type {got.dataType.simpleString()}, "
@@ -103,6 +101,8 @@ _TIME = (T.TimestampType, T.TimestampNTZType, T.DateType)
 
 def _converts(src: T.DataType, dst: T.DataType) -> bool:
     """Conversions a load accepts without losing meaning: numeric to numeric, time to time, text to text."""
+    if src == dst:
+        return True
     if isinstance(src, _NUMERIC) and isinstance(dst, _NUMERIC):
         return True
     if isinstance(src, _TIME) and isinstance(dst, _TIME):
@@ -110,17 +110,27 @@ def _converts(src: T.DataType, dst: T.DataType) -> bool:
     if isinstance(src, (T.StringType, T.VarcharType, T.CharType)) and isinstance(dst, T.StringType):
         return True
     if isinstance(src, T.ArrayType) and isinstance(dst, T.ArrayType):
-        return _converts(src.elementType, dst.elementType) or src.elementType == dst.elementType
+        return _converts(src.elementType, dst.elementType)
     if isinstance(src, T.StructType) and isinstance(dst, T.StructType):
         names = {f.name.lower(): f.dataType for f in src.fields}
-        return all(
-            f.name.lower() in names
-            and (names[f.name.lower()] == f.dataType or _converts(names[f.name.lower()], f.dataType))
-            for f in dst.fields
-        )
+        return all(f.name.lower() in names and _converts(names[f.name.lower()], f.dataType) for f in dst.fields)
     return False
 
 
+def _converted(value: Column, src: T.DataType, dst: T.DataType) -> Column:
+    """``value`` as the declared type. Struct fields are matched by name, where a cast would go by position."""
+    if src == dst:
+        return value
+    if isinstance(dst, T.ArrayType):
+        return F.transform(value, lambda item: _converted(item, src.elementType, dst.elementType))
+    if isinstance(dst, T.StructType):
+        names = {f.name.lower(): f for f in src.fields}
+        fields = [(f, names[f.name.lower()]) for f in dst.fields]
+        built = F.struct(*(_converted(value[got.name], got.dataType, f.dataType).alias(f.name) for f, got in fields))
+        return F.when(value.isNotNull(), built)
+    return value.cast(dst)
+
+
 def as_extract(spark: SparkSession, source) -> Extract:
     """Accept either an ``Extract`` or the root folder of one."""
     return source if isinstance(source, Extract) else Extract(spark, source)

@@ -3,9 +3,10 @@
 Layout under the root::
 
     staging/<name>/                      rebuilt on every run (drop and recreate)
-    targets/<table>/part=all/            provider and person, replaced whole
+    targets/<table>/part=all/            persons, providers, places and visits, replaced whole
     targets/<table>/etl_module=<m>/      fact tables, one partition per loading module
     ledger/<job>/                        one record per completed job of a refresh
+    registry/<name>/                     permanent ids of text keys, only ever added to
 
 Tables and modules are replaced with dynamic partition overwrite: Spark writes the new partition aside and
 swaps it in when the job commits, so a failed rerun leaves the earlier rows in place and other modules are
@@ -225,6 +226,27 @@ class Warehouse:
             kept = store(self.read_staging(name).join(keys, column, "left_anti"), name)
             self.stage_replace(kept, name)
 
+    # -- permanent ids -----------------------------------------------------------------------
+    def with_permanent_ids(self, rows: DataFrame, key: str, id_col: str) -> DataFrame:
+        """``rows`` with a positive id for each value of the text column ``key``, the same one in every later run.
+
+        The registry named after ``id_col`` remembers the ids by the key's digest, so it holds no key itself. Only keys
+        that it lacks are given ids: a hash of the key or, where that is taken, of the key and a number. Thus the ids
+        don't depend on the order of rows, and hardly ever on earlier runs. Rows with a null key get a null id. One run
+        at a time may add to a registry.
+        """
+        path, columns = f"{self.root}/registry/{id_col}", f"_digest string, {id_col} long"
+        known = lambda: self.spark.read.schema(columns).parquet(path) if self._exists(path) else self.spark.createDataFrame([], columns)
+        rows, attempt = rows.withColumn("_digest", F.sha2(key, 256)), 0
+        new = store(rows.where(F.col(key).isNotNull()).select("_digest").distinct().join(known(), "_digest", "left_anti"), id_col)
+        while not new.isEmpty():
+            hashed = F.xxhash64("_digest", F.lit(attempt)).bitwiseAND(F.lit((1 << 63) - 1))
+            free = new.withColumn(id_col, hashed).where(F.col(id_col) > 0).join(known().select(id_col), id_col, "left_anti")
+            given = free.groupBy(id_col).agg(F.min("_digest").alias("_digest"))
+            given.select("_digest", id_col).write.mode("append").parquet(path)
+            new, attempt = store(new.join(known(), "_digest", "left_anti"), id_col), attempt + 1
+        return rows.join(known(), "_digest", "left").drop("_digest")
+
     # -- refresh ledger ----------------------------------------------------------------------
     def ledger_path(self) -> str:
         return f"{self.root}/ledger"

@@ -10,7 +10,7 @@ import pytest
 
 from cdmforge.plans import analyses, audits, jobs, segments, vocabulary, withdrawal
 from cdmforge.plans.diagnoses import MODULES
-from cdmforge.plans.refresh import run_refresh
+from cdmforge.plans.refresh import FACT_TABLES, run_refresh
 from cdmforge.schemas import TARGETS
 from cdmforge.sources.extract import Extract
 
@@ -18,7 +18,7 @@ from cdmforge.sources.extract import Extract
 @pytest.fixture(scope="module")
 def refreshed(spark, small):
     ex, wh = Extract(spark, small), jobs.fresh_warehouse(spark, "test-audits")
-    run_refresh(ex, wh)
+    run_refresh(ex, wh, complete=True)
     return ex, wh
 
 
@@ -95,7 +95,7 @@ def test_source_values_belong_to_the_loaded_visit_details(spark, small, refreshe
 
 def test_withdrawal_removes_the_persons_and_nothing_else(spark, refreshed):
     _, wh = refreshed
-    tables = [t for t in TARGETS if t != "provider"]
+    tables = [t for t, (schema, _) in TARGETS.items() if "person_id" in schema.fieldNames()]
     rows = lambda: {t: sorted(wh.read_target(t).collect(), key=str) for t in tables}
     before = rows()
     some = before["condition_occurrence"][0].person_id
@@ -104,8 +104,11 @@ def test_withdrawal_removes_the_persons_and_nothing_else(spark, refreshed):
     after = rows()
     for t in tables:
         kept = [r for r in before[t] if r.person_id != some]
-        assert after[t] == kept and result[t] == (len(before[t]) - len(kept), len(kept))
-    assert result["person"][0] and result["condition_occurrence"][0]
+        assert after[t] == kept and result.get(t, (len(before[t]) - len(kept), len(kept))) == (len(before[t]) - len(kept), len(kept))
+    assert result["person"][0] and result["condition_occurrence"][0] and len(before["visit_occurrence"]) > len(after["visit_occurrence"])
+    assert set(result) == {"person", *FACT_TABLES}
+    homes = {r.location_source_value for r in after["person"]}
+    assert {r.location_source_value for r in wh.read_target("location").collect()} == homes
     for name in (m.stage_name for m in MODULES.values()):
         assert not wh.read_staging(name).where(f"person_id = {some}").count()
     assert not any(r.rows_removed for r in withdrawal.withdraw(wh, ids).collect())

@@ -9,7 +9,7 @@ from datetime import date, datetime
 
 import pytest
 
-from cdmforge.plans import places, visits
+from cdmforge.plans import jobs, visits
 from cdmforge.schemas import EXTRACT
 from cdmforge.sources.extract import Extract, ExtractSchemaError
 
@@ -49,24 +49,24 @@ def extract(spark, tmp_path_factory):
 
 
 def test_addresses_with_one_key_give_one_location(spark, extract):
-    (row,) = places.load_location(spark, extract).collect()
+    (row,) = jobs.load_location(spark, extract).collect()
     assert row.location_id > 0
     assert tuple(row)[1:] == ("1", " Elm", "Rye", "NY", "1", None, "1 ElmRyeNY1")
 
 
 def test_care_sites(spark, extract):
-    got = {tuple(r) for r in places.load_care_site(spark, extract).collect()}
+    got = {tuple(r) for r in jobs.load_care_site(spark, extract).collect()}
     assert got == {(5, "St Anne ", "5"), (6, None, "6"), (7, None, "7"), (8, None, "8")}
 
 
 def test_visits_and_periods(spark, extract):
-    got = {r.visit_occurrence_id: tuple(r)[1:] for r in visits.load_visit_occurrence(spark, extract).collect()}
+    got = {r.visit_occurrence_id: tuple(r)[1:] for r in jobs.load_visit_occurrence(spark, extract).collect()}
     assert got == {
         100: (7, 9201, date(2018, 1, 2), DAY(2, 9), date(2018, 1, 5), DAY(5), 44818518, 77, 7, "1"),
         101: (7, 0, date(2018, 1, 9), DAY(9), None, None, 44818518, None, None, "2"),
         103: (7, 0, None, None, None, None, 44818518, None, None, "5"),
     }
-    periods = visits.load_observation_period(spark, extract).collect()
+    periods = jobs.load_observation_period(spark, extract).collect()
     assert [tuple(r) for r in periods] == [(7, date(2018, 1, 2), date(2018, 1, 9))]
 
 
