@@ -63,10 +63,13 @@ class CentroidModel:
 
 
 def fit(sample: Sequence[tuple[str, str]], clusters: int = 4, rounds: int = 10, reject_share: float = 0.001, seed: int = 7) -> CentroidModel:
-    """Fit to (text, language) pairs. ``reject_share`` of the sample lies farther out than the rejection distance."""
+    """Fit to (text, language) pairs. ``reject_share`` of the sample lies farther out than the rejection distance.
+
+    Without any text that has a letter, the model knows no language and rejects every text.
+    """
     sample = [(t, label) for t, label in sample if _letter.search(t)]
     if not sample:
-        raise ValueError("no labelled text with a letter to learn from")
+        return CentroidModel(np.zeros(0, np.float32), np.zeros((0, 0), np.float32), [], 1.0)
     counts = np.stack([ngram_counts(t) for t, _ in sample]).astype(np.float32)
     idf = (np.log((1 + len(sample)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
     rows, labels = _scaled(np.log1p(counts) * idf), np.array([label for _, label in sample])
@@ -103,7 +106,7 @@ def identify(docs: DataFrame, model: CentroidModel, id_col: str = "doc_id", text
                 texts = part.column(1).to_pylist()
                 known = [i for i, t in enumerate(texts) if t and _letter.search(t)]
                 names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-                if known:
+                if known and fitted.languages:
                     names[known], scores[known] = fitted.predict([texts[i] for i in known])
                 far = (names == UNDETERMINED) | (scores < fitted.reject_below)
                 yield pa.record_batch([part.column(0), pa.array(names, pa.string()), pa.array(scores), pa.array(far)], ["doc_id", "lang_pred", "score", "rejected"])

@@ -121,7 +121,8 @@ def keep_bitmaps(
     Lines are compared without white space at both ends and without the case of A-Z. Lines of at least
     ``min_chars`` characters that are found in at least ``min_docs`` documents go, all of them or, with
     ``keep_first``, all but the first occurrence by document id and position. Rows with the same id count as one
-    document; rows with a null id have no say and lose nothing. Other columns are ignored.
+    document and share its bitmap, so number the rows first (see ``text.numbered``) where an id may have several texts.
+    Rows with a null id have no say and lose nothing. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = docs.where(F.col(id_col).isNotNull()).select(

@@ -180,8 +180,9 @@ def near_duplicates(
 
     Documents are linked when their fingerprints differ in at most ``bits`` bits; a component is everything
     reachable over links, named by its smallest id. Texts that are null or have no word have fingerprint 0 and
-    are linked like others. Repeated rows come back repeated. A row with a null id keeps its fingerprint and
-    gets the component of the ids it is linked to, null if there is none. Other columns are ignored.
+    are linked like others. Repeated rows come back repeated. A row with a null id links nothing: it gets the component
+    of the ids with the same fingerprint, null if there is none. Number the rows first (see ``text.numbered``) where
+    such rows should link others. Other columns are ignored.
     """
     prints = store(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"), "distinct-prints")

@@ -133,3 +133,9 @@ def test_toxicity_learns_from_1500_texts_a_label(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(queries.toxicity, "fit", lambda sample: sample)
     sample = queries.toxicity_model(spark, docs, str(tmp_path))
     assert [sum(label == wanted for _, label in sample) for wanted in (0, 1)] == [1500, 1500]
+
+
+def test_nothing_to_learn_a_language_from(odd_docs):
+    model = language.fit([("123", "en")])
+    found = language.identify(odd_docs, model).collect()
+    assert len(found) == odd_docs.count() and {(r.lang_pred, r.score, r.rejected) for r in found} == {("und", 0.0, True)}

@@ -163,6 +163,9 @@ def test_tool_calls(spark):
         spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"),
         SCHEMAS,
     ).collect()
+    again = [r for r in got if r.nth == 2]
+    assert [(r.call_id, r.status, r.json) for r in again] == [("x", "linked", '{"arguments":{"a":5},"id":"x","name":"add","result":"late"}')]
+    got = [r for r in got if r.nth == 1]
     found = {(r.conv_id, r.call_id): (r.status, r.level) for r in got if r.conv_id and r.call_id}
     assert found == {
         (1, "x"): ("linked", 0), (1, "y"): ("linked", 1), (1, "z"): ("linked", 2), (2, "p"): ("circular", None), (2, "q"): ("circular", None),
@@ -174,3 +177,30 @@ def test_tool_calls(spark):
     assert by_id[1, "x"].json == '{"arguments":{"a":1,"b":2},"id":"x","name":"add","result":"xx"}'
     assert by_id[3, "a"].errors == ["$.a: not integer", "$.c: unknown"] and by_id[3, "d"].errors == ["$.b: out of range"]
     assert json.loads(by_id[4, "lost"].json)["result"] == "é\n"
+
+
+def test_bad_arguments_stop_no_job(spark):
+    """Arguments without canonical JSON, texts that only look like references, and references to no call."""
+    schemas = {"say": {"type": "object", "properties": {"text": {"enum": ["x", "y"]}, "to": {"type": ["string", "null"]}, "n": {"type": "integer"}}}}
+    arguments = {
+        "huge": '{"n": 1e999}', "half": '{"to": "\\ud800"}', "deep": "[" * 2000 + "]" * 2000, "deeper": "[" * 200_000, "price": '{"text": "$5 a month"}',
+        "lost": '{"to": "$nobody"}', "count": '{"n": "$nobody"}', "found": '{"n": "$none"}', "none": '{"to": null}', "list": '{"to": 1}',
+    }
+    calls = spark.createDataFrame([(1, i, 1, "say", a) for i, a in arguments.items()], "conv_id long, call_id string, turn long, name string, arguments string")
+    results = spark.createDataFrame([(1, i, 2, "ok") for i in arguments], "conv_id long, call_id string, turn long, content string")
+    got = {r.call_id: (r.status, r.errors) for r in toolcalls.link_calls(calls, results, schemas).collect()}
+    bad = ("invalid", ["$: not JSON"])
+    assert got["deep"][0] == "invalid"
+    assert {i: found for i, found in got.items() if i != "deep"} == {
+        "huge": bad, "half": bad, "deeper": bad, "price": ("invalid", ["$.text: not in enum"]), "lost": ("dangling", []),
+        "count": ("invalid", ["$.n: not integer"]), "found": ("linked", []), "none": ("linked", []), "list": ("invalid", ["$.to: not string or null"]),
+    }
+
+
+def test_very_long_white_space_is_encoded(spark):
+    """Two million spaces, tabs or line ends, alone and between words."""
+    ranks = tokens.rank_file("byte_bpe_50k.tiktoken")
+    texts = [c * 2_000_000 for c in " \n\t"] + ["a" + " " * 2_000_000 + "b", "a" + " \n" * 15_000 + " b"]
+    got = {r.doc_id: r for r in tokens.decode(tokens.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks), ranks).collect()}
+    assert [bytes(got[i].decoded).decode() for i in range(len(texts))] == texts
+    assert got[4].ids == tokens.encoding(ranks).encode_ordinary(texts[4])
