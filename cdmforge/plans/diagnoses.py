@@ -189,9 +189,10 @@ def stage_rows(
             "pat_id", F.col("dx_pat_id")
         )
         if spec.route == "icd" or spec.domain == config.CONDITION_DOMAIN:
-            att = attending_at_discharge(ex["encounter"], ex["attending"], as_of).select(
-                F.col("pat_enc_csn_id").alias("_att_csn"), F.col("prov_id").alias("attend_prov_id")
-            )
+            at_discharge = lambda: attending_at_discharge(ex["encounter"], ex["attending"], as_of)
+            # Modules that share the join to the encounters also share the attendings.
+            att = at_discharge() if joined is None else ex.stored(f"attending_at_discharge-{as_of:%Y%m%dT%H%M%S}", at_discharge)
+            att = att.select(F.col("pat_enc_csn_id").alias("_att_csn"), F.col("prov_id").alias("attend_prov_id"))
             rows = rows.join(att, F.col("pat_enc_csn_id") == F.col("_att_csn"), "left").drop("_att_csn")
     date = "contact_date" if spec.date_from_encounter else "dx_contact_date"
     rows = rows.withColumn("event_date", F.col(date))

@@ -1,8 +1,8 @@
 """Whole refreshes, resumable refreshes, module reruns and the checks around them.
 
 A full refresh empties every target and runs the jobs parents first: provider, then person, then the
-facts (visit detail, the four condition modules, the two observation modules), then specimen, which
-needs the loaded persons. Each finished job is recorded in the warehouse ledger with the run's
+facts (visit detail, the four condition modules, the two observation modules and specimens) side by side, since none
+of them reads another. Each finished job is recorded in the warehouse ledger with the run's
 ``as_of`` and extract; a resumed refresh skips the jobs recorded with the same ones and redoes the rest. Fact
 modules replace only their own partition, and only when their rows are fully written, so a stop
 at any point leaves either the old or the new rows of a module visible, never part of them.
@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,7 +75,7 @@ def run_refresh(
     stop_after: int | None = None,
     complete: bool = False,
 ) -> list[str]:
-    """Run every job in order; return the names of the jobs that ran (skipped ones left out).
+    """Run every job, parents one after the other and then all facts at once; return the names of those that ran.
 
     A ``complete`` refresh also loads places and visits, which need the department and facility tables. Without ``resume`` the ledger is cleared and every target emptied first. With ``resume`` the jobs
     already recorded for the same ``as_of`` and extract are skipped. The extract's schema is checked first, so
@@ -87,16 +89,41 @@ def run_refresh(
         wh.clear_ledger()
         for table in dict.fromkeys(table for _, table, _ in order):
             wh.empty_table(table)
-    ran = []
-    for job, _table, _module in order:
-        if done.get(job) == (as_of, ex.root):
-            continue
-        written = _runner(job, as_of)(ex, wh)
-        wh.record_done(job, as_of, written.count(), ex.root)
-        ran.append(job)
-        if stop_after is not None and len(ran) >= stop_after:
-            raise RefreshStopped(f"stopped after {job}")
-    return ran
+    todo = [job for job, _, _ in order if done.get(job) != (as_of, ex.root)]
+    stopped = todo[stop_after - 1 : stop_after] if stop_after is not None else []
+    todo = todo[:stop_after]
+    facts = {job for job, table, _ in order if table in FACT_TABLES}
+    for job in todo:
+        if job not in facts:
+            _run_job(job, ex, wh, as_of)
+    _at_once([job for job in todo if job in facts], lambda job: _run_job(job, ex, wh, as_of))
+    if stopped:
+        raise RefreshStopped(f"stopped after {stopped[0]}")
+    return todo
+
+
+def _run_job(job: str, ex: Extract, wh: Warehouse, as_of: _dt.datetime) -> None:
+    wh.record_done(job, as_of, _runner(job, as_of)(ex, wh).count(), ex.root)
+
+
+def _at_once(names: Sequence[str], run: Callable[[str], None]) -> None:
+    """Run jobs side by side, each in a scheduler pool of its own; the first error is raised when all have ended.
+
+    With ``spark.scheduler.mode`` FAIR the pools share the cluster evenly; otherwise earlier jobs go first and later ones
+    take the cores that they leave idle.
+    """
+    if not names:
+        return
+    spark = SparkSession.active()
+
+    @inheritable_thread_target(spark)
+    def in_pool(name: str) -> None:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
+        run(name)
+
+    with ThreadPoolExecutor(len(names)) as pool:
+        for ended in [pool.submit(in_pool, name) for name in names]:
+            ended.result()
 
 
 def row_counts(wh: Warehouse, tables: Sequence[str] = REPORTED_TABLES) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdmforge.schemas import EXTRACT, SITE_TABLES
+from cdmforge.session import store
 
 
 class ExtractSchemaError(ValueError):
@@ -29,14 +31,20 @@ class Extract:
         self._cache: dict[str, DataFrame] = {}
         self._derived: dict[str, DataFrame] = {}
         self._stored: dict[str, DataFrame] = {}
+        self._locks: dict[str, RLock] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._cache:
-            self._cache[name] = self.check([name])[name]
-        return self._cache[name]
+        return self._once(self._cache, name, lambda: self.check([name])[name])
+
+    def _once(self, made: dict[str, DataFrame], key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """``made[key]``, built on first use. Jobs that run at the same time wait for whichever builds it."""
+        with self._locks.setdefault(key, RLock()):
+            if key not in made:
+                made[key] = build()
+        return made[key]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
@@ -47,11 +55,7 @@ class Extract:
         For intermediate results that several jobs of one run read, such as the diagnosis rows joined
         to their encounters: the first use writes them, later uses read the files.
         """
-        if key not in self._stored:
-            from cdmforge.session import store
-
-            self._stored[key] = store(build(), key)
-        return self._stored[key]
+        return self._once(self._stored, key, lambda: store(build(), key))
 
     def derived(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A lookup derived from the extract's tables, built and size-checked once per extract.
@@ -60,11 +64,9 @@ class Extract:
         jobs of a refresh; the size check (see ``broadcast_if_small``) runs on first use only, and later
         jobs reuse the same plan and broadcast decision. The extract is read-only, so neither goes stale.
         """
-        if key not in self._derived:
-            from cdmforge.operators.lookups import broadcast_if_small
+        from cdmforge.operators.lookups import broadcast_if_small
 
-            self._derived[key] = broadcast_if_small(build())
-        return self._derived[key]
+        return self._once(self._derived, key, lambda: broadcast_if_small(build()))
 
     def check(self, names=None) -> dict[str, DataFrame]:
         """Read each table by its file schema and conform it to the declared one, or fail naming the gap.
