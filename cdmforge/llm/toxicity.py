@@ -138,7 +138,9 @@ class ConvolutionModel:
         return pooled @ self.weights + self.bias, names
 
     def scores(self, texts: Sequence[str | None], vocabulary: Vocabulary) -> np.ndarray:
-        logits, names = self.logits(texts, vocabulary)
+        # A few texts at a time: each of their words takes half a kilobyte here.
+        parts = [self.logits(texts[i : i + 16], vocabulary) for i in range(0, len(texts), 16)]
+        logits, names = np.concatenate([p[0] for p in parts]), [n for p in parts for n in p[1]]
         shifted = logits - [self.thresholds.get(n, self.threshold) for n in names]
         return 1 / (1 + np.exp(-np.clip(shifted, -30, 30)))
 
