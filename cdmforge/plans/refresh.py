@@ -96,7 +96,7 @@ def run_refresh(
     for job in todo:
         if job not in facts:
             _run_job(job, ex, wh, as_of)
-    _at_once([job for job in todo if job in facts], lambda job: _run_job(job, ex, wh, as_of))
+    at_once([job for job in todo if job in facts], lambda job: _run_job(job, ex, wh, as_of))
     if stopped:
         raise RefreshStopped(f"stopped after {stopped[0]}")
     return todo
@@ -106,7 +106,7 @@ def _run_job(job: str, ex: Extract, wh: Warehouse, as_of: _dt.datetime) -> None:
     wh.record_done(job, as_of, _runner(job, as_of)(ex, wh).count(), ex.root)
 
 
-def _at_once(names: Sequence[str], run: Callable[[str], None]) -> None:
+def at_once(names: Sequence[str], run: Callable[[str], None]) -> None:
     """Run jobs side by side, each in a scheduler pool of its own; the first error is raised when all have ended.
 
     With ``spark.scheduler.mode`` FAIR the pools share the cluster evenly; otherwise earlier jobs go first and later ones

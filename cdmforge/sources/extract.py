@@ -49,6 +49,12 @@ class Extract:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
 
+    def with_tables(self, **tables: DataFrame) -> Extract:
+        """The same extract with other rows in some of its tables."""
+        other = Extract(self.spark, self.root)
+        other._cache.update(tables)
+        return other
+
     def stored(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A fact-sized table derived from the extract, written once to the shared folder per extract.
 

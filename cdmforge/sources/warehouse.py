@@ -7,15 +7,22 @@ Layout under the root::
     targets/<table>/etl_module=<m>/      fact tables, one partition per loading module
     ledger/<job>/                        one record per completed job of a refresh
     registry/<name>/                     permanent ids of text keys, only ever added to
+    revisions/persons/, revisions/done/  whose rows an update replaced, and the updates in force
 
 Tables and modules are replaced with dynamic partition overwrite: Spark writes the new partition aside and
 swaps it in when the job commits, so a failed rerun leaves the earlier rows in place and other modules are
 never touched. An empty result clears its partition with a static overwrite instead, because a dynamic
 overwrite with no rows would keep the old ones.
+
+An update adds the new rows of changed persons beside the old ones, each with the number of its revision. Of a person's
+rows in a partition only those of the latest revision in force are read, so an update counts for all tables at once
+when its number is put on the list, and one that stopped before that changes nothing.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -112,10 +119,26 @@ class Warehouse:
     def read_target(self, table: str) -> DataFrame:
         """Every row of a target table, with the target's columns (and surrogate key) in order."""
         schema = self.target_schema(table)
-        path = self.target_path(table)
-        if not self._exists(path):
+        if not self._exists(self.target_path(table)):
             return self.spark.createDataFrame([], schema)
-        return conform_to_target(self.spark.read.parquet(path), schema)
+        return conform_to_target(self._stored_rows(table).where("_current"), schema)
+
+    def _stored_rows(self, table: str) -> DataFrame:
+        """Every row in a target table's files; ``_current`` is false for those that an update replaced or left unfinished."""
+        schema = self.target_schema(table)
+        files = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("_revision", T.LongType())]))
+        rows = files.parquet(self.target_path(table)).withColumn("_revision", F.coalesce("_revision", F.lit(0)))
+        in_force = self.revisions_in_force()
+        current = F.col("_revision").isin(0, *in_force)
+        if in_force and "person_id" in schema.fieldNames():
+            part = "etl_module" if "etl_module" in schema.fieldNames() else "part"
+            revised = self.spark.read.parquet(f"{self.root}/revisions/persons")
+            revised = revised.where((F.col("table_name") == table) & F.col("revision").isin(in_force))
+            latest = revised.groupBy(F.col("part").alias("_part"), F.col("person_id").alias("_person")).agg(F.max("revision").alias("_latest"))
+            same = (F.col(part) == F.col("_part")) & F.col("person_id").eqNullSafe(F.col("_person"))
+            rows = rows.join(latest, same, "left")
+            current = current & (F.col("_revision") >= F.coalesce("_latest", F.lit(0)))
+        return rows.withColumn("_current", current)
 
     def replace_table(self, df: DataFrame, table: str) -> DataFrame:
         """Replace a whole dimension table with ``df``; return the written rows.
@@ -130,7 +153,8 @@ class Warehouse:
         """Write ``rows`` once as the partition ``column=value`` of a target table, in place of the earlier one."""
         seen = Observation()
         # Finding the ranges for ``order_by`` may count rows twice; only whether there are any matters.
-        rows = rows.withColumn(column, F.lit(value)).observe(seen, F.count(F.lit(1)).alias("rows"))
+        revision = max(self.revisions_in_force(), default=0)
+        rows = rows.withColumn("_revision", F.lit(revision).cast("long")).withColumn(column, F.lit(value)).observe(seen, F.count(F.lit(1)).alias("rows"))
         if order_by:
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
             # The partitioned writer needs rows ordered by the partition column; leading with it (one value
@@ -163,14 +187,15 @@ class Warehouse:
             top = self.read_target(table).where(own).agg(F.max(key)).first()[0]
             start = base if top is None else top + 1
             rows = rows.withColumn(key, F.lit(start) + F.monotonically_increasing_id())
-        writer = rows.write.mode("append")
-        if "etl_module" in schema.fieldNames():
-            writer = writer.partitionBy("etl_module")
-        else:
-            writer = rows.withColumn("part", F.lit("all")).write.mode("append").partitionBy("part")
-        writer.parquet(self.target_path(table))
+        self._append(rows, table, module, max(self.revisions_in_force(), default=0))
         return self.read_target(table)
 
+    def _append(self, rows: DataFrame, table: str, module: str | None, revision: int) -> None:
+        """Add files to one partition, through its own folder: appends to one folder at the same time would disturb each other."""
+        part = f"etl_module={module}" if "etl_module" in rows.columns else "part=all"
+        rows = rows.drop("etl_module").withColumn("_revision", F.lit(revision).cast("long"))
+        rows.write.mode("append").parquet(f"{self.target_path(table)}/{part}")
+
     def empty_table(self, table: str) -> None:
         """Remove every row of a target table, all modules of a fact table included."""
         empty = self.spark.createDataFrame([], self.target_schema(table))
@@ -197,20 +222,56 @@ class Warehouse:
     def read_module(self, table: str, module: str) -> DataFrame:
         return self.read_target(table).where(F.col("etl_module") == module)
 
+    # -- revisions ---------------------------------------------------------------------------
+    def revisions_in_force(self) -> list[int]:
+        """Numbers of the finished updates of this warehouse, one for each."""
+        path = f"{self.root}/revisions/done"
+        return sorted(r[0] for r in self.spark.read.parquet(path).collect()) if self._exists(path) else []
+
+    def new_revision(self) -> int:
+        """A number above those of all earlier updates, unfinished ones included."""
+        return max(time.time_ns() // 1000, *(r + 1 for r in self.revisions_in_force()), 0)
+
+    def revise_persons(self, rows: DataFrame, persons: DataFrame, table: str, module: str | None, revision: int) -> None:
+        """Store ``rows`` as all that ``persons`` have in a table or module, from the moment the revision is in force.
+
+        Rows of other persons aren't read or written. Rows whose surrogate id is null get one that no stored row has.
+        """
+        schema, key = self.target_schema(table), TARGETS[table][1]
+        rows = conform_to_target(rows, schema)
+        if key:
+            base = module_id_base(module)
+            files = self.spark.read.schema(schema).parquet(self.target_path(table))
+            top = files.where(F.col("etl_module") == module).agg(F.max(key)).first()[0]
+            start = base if top is None else top + 1
+            rows = rows.withColumn(key, F.coalesce(key, F.lit(start) + F.monotonically_increasing_id()))
+        self._append(rows, table, module, revision)
+        persons = persons.select("person_id", F.lit(revision).cast("long").alias("revision"))
+        persons.write.mode("append").parquet(f"{self.root}/revisions/persons/table_name={table}/part={module or 'all'}")
+
+    def put_in_force(self, revision: int) -> None:
+        """Let the rows of a revision take the place of the earlier ones, in all tables at once."""
+        done = self.spark.createDataFrame([(revision,)], "revision long").coalesce(1)
+        done.write.mode("append").parquet(f"{self.root}/revisions/done")
+
     # -- removals ----------------------------------------------------------------------------
     def remove_rows(self, table: str, keys: DataFrame, column: str) -> tuple[int, int]:
         """Remove the rows whose ``column`` is among ``keys``; return how many went and how many are left.
 
         Only partitions that hold such rows are written anew, each put in place when it is complete.
         """
-        rows = self.read_target(table)
+        if not self._exists(self.target_path(table)):
+            return 0, 0
+        rows = self._stored_rows(table)
         part = "etl_module" if "etl_module" in rows.columns else "part"
-        if part == "part":
-            rows = rows.withColumn("part", F.lit("all"))
         marked = rows.join(keys.withColumn("_gone", F.lit(1)), column, "left")
-        counts = marked.groupBy(part).agg(F.count("_gone").alias("gone"), F.count(F.lit(1)).alias("all")).collect()
+        counts = marked.groupBy(part).agg(
+            F.count("_gone").alias("stored"),  # with rows that an update replaced: they must go from the files too
+            F.count(F.when(F.col("_current"), F.col("_gone"))).alias("gone"),
+            F.count_if("_current").alias("all"),
+        ).collect()
         for count in counts:
-            if count["gone"]:
+            if count["stored"]:
                 left = self.read_target(table)
                 if part == "etl_module":
                     left = left.where(F.col(part) == count[part])
