@@ -22,6 +22,7 @@ UNMAPPED_CONCEPT = 0
 
 # Discharge disposition code meaning the patient died, and the stop reasons derived from it.
 EXPIRED_DISPOSITION = 20
+DEATH_TYPE = 32817  # recorded in the health record
 STOP_REASON_EXPIRED = "Expired"
 STOP_REASON_DISCHARGED = "Discharged"
 

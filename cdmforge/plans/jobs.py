@@ -95,6 +95,10 @@ def run_care_site(ex, wh: Warehouse) -> DataFrame:
     return wh.replace_table(places.care_site_rows(ex), "care_site")
 
 
+def run_death(ex, wh: Warehouse) -> DataFrame:
+    return wh.replace_table(visits.death_rows(ex, _person(ex, wh)), "death")
+
+
 def run_visit_occurrence(ex, wh: Warehouse) -> DataFrame:
     return wh.replace_table(visits.visit_rows(ex, _person(ex, wh), _provider(ex, wh)), "visit_occurrence")
 
@@ -223,6 +227,15 @@ def load_care_site(spark: SparkSession, source) -> DataFrame:
     return run_care_site(as_extract(spark, source), fresh_warehouse(spark, "load_care_site"))
 
 
+def load_death(spark: SparkSession, source) -> DataFrame:
+    """Loaded persons who died in hospital, written after the persons."""
+    ex = as_extract(spark, source)
+    wh = fresh_warehouse(spark, "load_death")
+    run_provider(ex, wh)
+    run_person(ex, wh)
+    return run_death(ex, wh)
+
+
 def load_visit_occurrence(spark: SparkSession, source) -> DataFrame:
     """The visits of the persons loaded in the same run."""
     ex = as_extract(spark, source)

@@ -36,9 +36,9 @@ REFRESH_ORDER: tuple[tuple[str, str, str | None], ...] = (
     ("load_specimen", "specimen", config.MODULE_SPECIMEN),
 )
 
-#: A complete refresh also loads these: places before everything that points to them, visits between persons and facts.
+#: A complete refresh also loads these: places before everything that points to them, deaths and visits between persons and facts.
 PLACES = (("load_location", "location", None), ("load_care_site", "care_site", None))
-VISITS = (("load_visit_occurrence", "visit_occurrence", None), ("load_observation_period", "observation_period", None))
+VISITS = (("load_death", "death", None), ("load_visit_occurrence", "visit_occurrence", None), ("load_observation_period", "observation_period", None))
 COMPLETE_ORDER = (*PLACES, *REFRESH_ORDER[:2], *VISITS, *REFRESH_ORDER[2:])
 
 REPORTED_TABLES = tuple(dict.fromkeys(table for _, table, _ in REFRESH_ORDER))
@@ -54,6 +54,7 @@ RUNNERS = {
     "load_care_site": jobs.run_care_site,
     "load_provider": jobs.run_provider,
     "load_person": jobs.run_person,
+    "load_death": jobs.run_death,
     "load_visit_occurrence": jobs.run_visit_occurrence,
     "load_observation_period": jobs.run_observation_period,
     "load_visit_detail": jobs.run_visit_detail,
@@ -77,7 +78,7 @@ def run_refresh(
 ) -> list[str]:
     """Run every job, parents one after the other and then all facts at once; return the names of those that ran.
 
-    A ``complete`` refresh also loads places and visits, which need the department and facility tables. Without ``resume`` the ledger is cleared and every target emptied first. With ``resume`` the jobs
+    A ``complete`` refresh also loads places, deaths and visits, which need the department and facility tables. Without ``resume`` the ledger is cleared and every target emptied first. With ``resume`` the jobs
     already recorded for the same ``as_of`` and extract are skipped. The extract's schema is checked first, so
     a missing table or column stops the refresh before any target changes. ``stop_after`` raises :class:`RefreshStopped`
     once that many jobs have run, which is how a stop part way through is reproduced.

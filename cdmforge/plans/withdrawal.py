@@ -23,12 +23,12 @@ def withdraw(wh: Warehouse, person_ids: DataFrame) -> DataFrame:
     Facts go first, then visits, then persons and staged rows, so a run that is stopped leaves no fact without its
     person, and running it again finishes the work. Locations where no remaining person lives go too. All other rows
     keep their ids and links. Only modules that hold rows of these persons are rewritten. The result covers the fact
-    tables and persons; visits, observation periods and locations are cleared where they exist. Ids that are in no table change nothing; repeated and null ones neither.
+    tables and persons; visits, deaths, observation periods and locations are cleared where they exist. Ids that are in no table change nothing; repeated and null ones neither.
     """
     ids = person_ids.select(F.col(person_ids.columns[0]).cast("long").alias("person_id")).where("person_id IS NOT NULL")
     ids = broadcast_if_small(ids.distinct())
     removed = [(table, *wh.remove_rows(table, ids, "person_id")) for table in FACT_TABLES]
-    for table in ("observation_period", "visit_occurrence"):
+    for table in ("observation_period", "visit_occurrence", "death"):
         wh.remove_rows(table, ids, "person_id")
     removed.append(("person", *wh.remove_rows("person", ids, "person_id")))
     homes = wh.read_target("location").select("location_source_value")

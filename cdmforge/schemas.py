@@ -302,6 +302,8 @@ VISIT_OCCURRENCE = _struct(
 
 OBSERVATION_PERIOD = _struct(("person_id", _L), ("observation_period_start_date", _D), ("observation_period_end_date", _D))
 
+DEATH = _struct(("person_id", _L), ("death_date", _D), ("death_datetime", _TS), ("death_type_concept_id", _I))
+
 # Tables that only the care-site load reads; an extract for the other loads may lack them.
 SITE_TABLES = ("facility", "department")
 
@@ -317,4 +319,5 @@ TARGETS: dict[str, tuple[T.StructType, str | None]] = {
     "care_site": (CARE_SITE, None),
     "visit_occurrence": (VISIT_OCCURRENCE, None),
     "observation_period": (OBSERVATION_PERIOD, None),
+    "death": (DEATH, None),
 }
