@@ -94,3 +94,23 @@ def test_broadcast_checks_bytes_as_well_as_rows(spark):
     assert "broadcast" in _plan(spark.range(100).join(broadcast_if_small(wide, 100, 100_000), "id")).lower()
     joined = spark.range(100).join(broadcast_if_small(wide, 100, 10_000), "id")
     assert joined._jdf.queryExecution().analyzed().toString().count("broadcast") == 0
+
+
+def test_modules_shuffle_nothing_that_the_shared_join_has_brought_together(spark, loaded):
+    ex, _, _ = loaded
+    joined = ex.stored("shared-join", lambda: diagnoses.diagnosis_encounters(ex))
+    for spec in diagnoses.MODULES.values():
+        staged = diagnoses.stage_rows(ex, spec, joined=joined)
+        assert not [line for line in _plan(staged).splitlines() if "Exchange hashpartitioning" in line and "pat_enc_csn_id" in line]
+        alone = diagnoses.stage_rows(ex, spec)
+        assert staged.count() == alone.count() and staged.exceptAll(alone).isEmpty()
+
+
+def test_hospital_diagnoses_meet_the_cohort_once(spark, loaded):
+    ex, _, _ = loaded
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(diagnoses.stage_rows(ex, diagnoses.CONDITION_ICD_HSP))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == 2  # the cohort and the crosswalk
