@@ -168,3 +168,11 @@ def test_visit_detail_table_has_one_row_per_segment_and_concept(spark, refreshed
     table = wh.read_target("visit_detail")
     key = ["visit_detail_id", "visit_detail_concept_id"]
     assert table.count() == table.select(*key).distinct().count()
+
+
+def test_ordered_rows_are_made_distinct_as_they_are_written(spark):
+    wh = jobs.fresh_warehouse(spark, "test-distinct")
+    rows = spark.range(30).select((F.col("id") % 10).alias("visit_detail_id"), F.lit(1).alias("person_id"))
+    written = wh.replace_module(rows, "visit_detail", config.MODULE_VISIT_DETAIL, order_by="visit_detail_id", distinct=True)
+    assert sorted(r["visit_detail_id"] for r in written.collect()) == list(range(10))
+    assert all(".zstd." in file for file in written.inputFiles())
