@@ -114,3 +114,9 @@ def test_hospital_diagnoses_meet_the_cohort_once(spark, loaded):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("BroadcastHashJoin") == 2  # the cohort and the crosswalk
+
+
+def test_a_large_cohort_is_not_broadcast(spark):
+    # A million patients would take hundreds of MB of the driver's memory in each of the jobs that run side by side.
+    patients = spark.range(1_000_000).select(F.concat(F.lit("Z"), "id").alias("pat_id"))
+    assert "ResolvedHint" not in broadcast_if_small(patients)._jdf.queryExecution().analyzed().toString()
