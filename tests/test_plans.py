@@ -120,3 +120,15 @@ def test_a_large_cohort_is_not_broadcast(spark):
     # A million patients would take hundreds of MB of the driver's memory in each of the jobs that run side by side.
     patients = spark.range(1_000_000).select(F.concat(F.lit("Z"), "id").alias("pat_id"))
     assert "ResolvedHint" not in broadcast_if_small(patients)._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_hospital_diagnosis_may_name_another_patient_than_its_encounter(spark, loaded):
+    ex, _, _ = loaded
+    other = ex["cohort"].agg(F.min("pat_id")).first()[0]
+    moved = F.when(F.col("line") % 3 == 0, F.lit(other)).when(F.col("line") % 3 == 1, F.col("pat_id")).otherwise(F.lit("nobody"))
+    mixed = ex.with_tables(encounter_dx=ex["encounter_dx"].withColumn("pat_id", moved))
+    joined = mixed.stored("mixed-patients", lambda: diagnoses.diagnosis_encounters(mixed))
+    staged = diagnoses.stage_rows(mixed, diagnoses.CONDITION_ICD_HSP, joined=joined)
+    alone = diagnoses.stage_rows(mixed, diagnoses.CONDITION_ICD_HSP)
+    assert not staged.where(F.col("pat_id") == other).isEmpty()
+    assert staged.count() == alone.count() and staged.exceptAll(alone).isEmpty()
