@@ -14,6 +14,9 @@ from cdmforge.session import store
 from cdmforge.sources.extract import as_extract
 from cdmforge.sources.warehouse import Warehouse
 
+#: Up to so many ids are broadcast: alone they take little memory, and no table is shuffled to meet them.
+MOST_IDS = 1_000_000
+
 STAGED = ("stage_visit_detail", *(m.stage_name for m in MODULES.values()), "stage_specimen")
 
 
@@ -26,7 +29,7 @@ def withdraw(wh: Warehouse, person_ids: DataFrame) -> DataFrame:
     tables and persons; visits, deaths, observation periods and locations are cleared where they exist. Ids that are in no table change nothing; repeated and null ones neither.
     """
     ids = person_ids.select(F.col(person_ids.columns[0]).cast("long").alias("person_id")).where("person_id IS NOT NULL")
-    ids = broadcast_if_small(ids.distinct())
+    ids = broadcast_if_small(ids.distinct(), MOST_IDS)
     removed = [(table, *wh.remove_rows(table, ids, "person_id")) for table in FACT_TABLES]
     for table in ("observation_period", "visit_occurrence", "death"):
         wh.remove_rows(table, ids, "person_id")

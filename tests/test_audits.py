@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from datetime import date
@@ -12,6 +13,7 @@ from cdmforge.plans import analyses, audits, jobs, segments, vocabulary, withdra
 from cdmforge.plans.diagnoses import MODULES
 from cdmforge.plans.refresh import FACT_TABLES, run_refresh
 from cdmforge.schemas import TARGETS
+from cdmforge.session import shared_root
 from cdmforge.sources.extract import Extract
 
 
@@ -112,3 +114,15 @@ def test_withdrawal_removes_the_persons_and_nothing_else(spark, refreshed):
     for name in (m.stage_name for m in MODULES.values()):
         assert not wh.read_staging(name).where(f"person_id = {some}").count()
     assert not any(r.rows_removed for r in withdrawal.withdraw(wh, ids).collect())
+
+
+def test_removing_staged_rows_writes_the_table_in_place(spark, refreshed):
+    _, wh = refreshed
+    before = wh.read_staging("stage_specimen").collect()
+    some = before[0].person_id
+    written = sorted(os.listdir(f"{shared_root(spark)}/cdmforge"))
+    wh.remove_staged_rows("stage_specimen", spark.createDataFrame([(some,)], "person_id long"), "person_id")
+    assert sorted(wh.read_staging("stage_specimen").collect(), key=str) == sorted((r for r in before if r.person_id != some), key=str)
+    wh.remove_staged_rows("stage_specimen", wh.read_staging("stage_specimen").select("person_id").distinct(), "person_id")
+    assert wh.read_staging("stage_specimen").isEmpty()
+    assert sorted(os.listdir(f"{shared_root(spark)}/cdmforge")) == written  # no copy of personal rows is left elsewhere
