@@ -132,3 +132,11 @@ def test_a_hospital_diagnosis_may_name_another_patient_than_its_encounter(spark,
     alone = diagnoses.stage_rows(mixed, diagnoses.CONDITION_ICD_HSP)
     assert not staged.where(F.col("pat_id") == other).isEmpty()
     assert staged.count() == alone.count() and staged.exceptAll(alone).isEmpty()
+
+
+def test_facts_are_made_distinct_without_their_source_texts(loaded):
+    ex, _, provider = loaded
+    for spec in diagnoses.MODULES.values():
+        rows = diagnoses.load_rows(ex, diagnoses.stage_rows(ex, spec), provider, spec)
+        final = next(line for line in _plan(rows).splitlines() if "Exchange hashpartitioning" in line)
+        assert "label_id" in final and "source_value" not in final
