@@ -140,3 +140,13 @@ def test_facts_are_made_distinct_without_their_source_texts(loaded):
         rows = diagnoses.load_rows(ex, diagnoses.stage_rows(ex, spec), provider, spec)
         final = next(line for line in _plan(rows).splitlines() if "Exchange hashpartitioning" in line)
         assert "label_id" in final and "source_value" not in final
+
+
+def test_more_diagnoses_are_dealt_to_more_tasks(loaded, monkeypatch):
+    # Tasks would otherwise sort ever larger partitions, since the session's number of them stays the same.
+    ex, _, _ = loaded
+    monkeypatch.setattr(diagnoses, "ROWS_PER_TASK", 100)
+    tasks = -(-ex["encounter_dx"].count() // 100)
+    assert tasks > 8
+    for rows in (diagnoses.diagnosis_encounters(ex), diagnoses.stage_rows(ex, diagnoses.CONDITION_ICD_HSP)):
+        assert f", {tasks})" in next(line for line in _plan(rows).splitlines() if "Exchange hashpartitioning(pat_enc_csn_id" in line)
