@@ -150,3 +150,19 @@ def test_more_diagnoses_are_dealt_to_more_tasks(loaded, monkeypatch):
     assert tasks > 8
     for rows in (diagnoses.diagnosis_encounters(ex), diagnoses.stage_rows(ex, diagnoses.CONDITION_ICD_HSP)):
         assert f", {tasks})" in next(line for line in _plan(rows).splitlines() if "Exchange hashpartitioning(pat_enc_csn_id" in line)
+
+
+def test_large_loads_look_for_repeated_facts_only_after_dealing_visits_to_tasks(loaded, monkeypatch):
+    # Before the shuffle, a task would keep every fact of the files that it reads in memory.
+    ex, _, provider = loaded
+    for spec in (diagnoses.CONDITION_ICD_HSP, diagnoses.OBSERVATION_AMB):
+        staged = diagnoses.stage_rows(ex, spec).localCheckpoint()
+        expected = diagnoses.load_rows(ex, staged, provider, spec)
+        monkeypatch.setattr(diagnoses, "ROWS_PER_TASK", 100)
+        rows = diagnoses.load_rows(ex, staged.union(staged), provider, spec, n_staged=1_950)
+        monkeypatch.undo()
+        above, below = _plan(rows).split("Exchange hashpartitioning(person_id", 1)
+        assert ", 20)" in below.splitlines()[0]
+        distinct = [[line for line in part.splitlines() if "HashAggregate" in line and "visit_occurrence_id" in line] for part in (above, below)]
+        assert distinct[0] and not distinct[1]
+        assert rows.count() == expected.count() and rows.exceptAll(expected).isEmpty()
